@@ -43,12 +43,16 @@ def payment_rows(payments: DataFrame) -> DataFrame:
     )
 
 
-def instalment_sequence(schedules: DataFrame, with_undated_count: bool = False) -> DataFrame:
+def instalment_sequence(
+    schedules: DataFrame, with_undated_count: bool = False, with_next_date: bool = False
+) -> DataFrame:
     """Every schedule row with schedule_num, row_num and running_total_expected.
 
     One row per input row, repeats included; NULL loan_ids form one group. With
     ``with_undated_count`` the result also carries ``undated_instalments``: how many
     of the loan's instalments have no readable due date (they are numbered first).
+    With ``with_next_date`` it carries ``next_scheduled_date``: the due date of the
+    instalment numbered just after (NULL for the last one).
     """
     rows = schedule_rows(schedules)
     numbered = number_within_key(
@@ -61,10 +65,13 @@ def instalment_sequence(schedules: DataFrame, with_undated_count: bool = False)
         rev_col="row_num",
         total_col="running_total_expected",
         null_day_rows_col="undated_instalments" if with_undated_count else None,
+        next_day_col="next_scheduled_date" if with_next_date else None,
     )
     cols = ["loan_id", "schedule_id", "scheduled_date", "scheduled_amount", "schedule_num", "row_num", "running_total_expected"]
     if with_undated_count:
         cols.append("undated_instalments")
+    if with_next_date:
+        cols.append("next_scheduled_date")
     return numbered.select(*cols)
 
 

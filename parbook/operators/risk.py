@@ -52,7 +52,9 @@ REPORT_COLUMNS = [
 ]
 
 
-def pair_instalments(instalments: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
+def pair_instalments(
+    instalments: DataFrame, payments: DataFrame, as_of: dt.datetime | None
+) -> DataFrame:
     """Due instalments beside the payment of the same ordinal, with amount_risk and par_days.
 
     ``instalments`` comes from ``instalment_sequence(..., with_undated_count=True)``
@@ -62,11 +64,17 @@ def pair_instalments(instalments: DataFrame, payments: DataFrame, as_of: dt.date
     The previous paired payment date of a paired instalment n is the date of payment
     n-1, provided instalment n-1 is itself due - which holds exactly when it has a
     due date, since undated instalments are numbered first.
+
+    Pairing, running totals and PAR days do not depend on the reporting moment;
+    only the due cut-off does. With ``as_of=None`` every dated instalment is kept,
+    which lets one pairing serve many reporting moments. Extra instalment columns
+    (such as ``next_scheduled_date``) are carried through.
     """
-    today = as_of_day(as_of)
-    due = instalments.where(F.col("scheduled_date") < F.lit(today)).withColumn(
-        "_ordinal", F.col("schedule_num")
-    )
+    dated = F.col("scheduled_date").isNotNull()
+    if as_of is not None:
+        dated = F.col("scheduled_date") < F.lit(as_of_day(as_of))
+    due = instalments.where(dated).withColumn("_ordinal", F.col("schedule_num"))
+    extra = [c for c in instalments.columns if c not in _INSTALMENT_COLUMNS]
     paid = payments.select(
         "loan_id",
         F.col("payment_num").alias("_ordinal"),
@@ -104,9 +112,16 @@ def pair_instalments(instalments: DataFrame, payments: DataFrame, as_of: dt.date
         "prev_date_paid",
         (F.col("running_total_expected") - F.col("running_total_paid")).cast(MONEY).alias("amount_risk"),
         par_days.cast("int").alias("par_days"),
+        *[c for c in extra if c != "undated_instalments"],
     )
 
 
+_INSTALMENT_COLUMNS = {
+    "loan_id", "schedule_id", "scheduled_date", "scheduled_amount", "schedule_num", "row_num",
+    "running_total_expected", "undated_instalments",
+}
+
+
 def instalment_risk(schedules: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per due instalment, NULL loan_id included, paired by ordinal with a payment."""
     return pair_instalments(
