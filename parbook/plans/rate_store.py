@@ -7,9 +7,10 @@ snapshot are rewritten, an empty batch writes nothing, and a rerun with the same
 responses rewrites the same files with the same rows.
 
 Beside the table, ``<table>/_applied`` records per day the fetch time of the
-snapshot last written (also day-partitioned). The incremental refresh uses it so
-that a response that lands late never replaces a newer snapshot of its day. Spark
-ignores folders starting with '_' when it reads the table.
+snapshot last written: one row per calendar day, rewritten whole after each
+refresh. The incremental refresh uses it so that a response that lands late
+never replaces a newer snapshot of its day. Spark ignores folders starting with
+'_' when it reads the table.
 """
 
 from __future__ import annotations
@@ -113,7 +114,15 @@ def apply_snapshots(
     )
     rows = fresh.unionByName(same_fetch).distinct().checkpoint(eager=True)
     _write_days(rows, table_path)
-    _write_days(todo.select("winner", "rate_date").checkpoint(eager=True), applied_path(table_path))
+    # The new record: last written snapshot per day, old days kept, changed days replaced.
+    record = (
+        applied.join(todo.select("rate_date"), "rate_date", "left_anti")
+        .select(F.col("applied").alias("winner"), "rate_date")
+        .unionByName(todo.select("winner", "rate_date"))
+        .coalesce(1)
+        .checkpoint(eager=True)
+    )
+    record.write.mode("overwrite").parquet(applied_path(table_path))
 
 
 def refresh_rates_table(

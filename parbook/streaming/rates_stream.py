@@ -35,12 +35,14 @@ def start_rates_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     codes: tuple[str, ...] = CURRENCY_CODES,
+    glob: str | None = None,
 ) -> StreamingQuery:
     """Start the refresh stream; returns the running query.
 
     ``stored`` seeds the table on first start (when ``table_path`` does not exist
     yet). ``available_now`` consumes what has landed and stops, which suits a
     scheduled run; otherwise the query keeps running and picks up new files.
+    ``glob`` restricts the landing folder to matching file names.
     """
     if not path_exists(spark, table_path):
         if stored is None:
@@ -50,6 +52,8 @@ def start_rates_stream(
     reader = spark.readStream.schema(PAYLOAD_SCHEMA).format(fmt)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
     responses = reader.load(landing)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -69,10 +73,11 @@ def refresh_rates_stream(
     fmt: str = "json",
     files_per_batch: int | None = None,
     codes: tuple[str, ...] = CURRENCY_CODES,
+    glob: str | None = None,
 ) -> DataFrame:
     """Consume every landed response (restartable from ``checkpoint``) and return the table."""
     query = start_rates_stream(
-        spark, landing, table_path, checkpoint, stored, fmt, files_per_batch, True, codes
+        spark, landing, table_path, checkpoint, stored, fmt, files_per_batch, True, codes, glob
     )
     query.awaitTermination()
     if query.exception() is not None:
