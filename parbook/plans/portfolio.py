@@ -16,7 +16,8 @@ from parbook.functions.money import MONEY_TOTAL
 from parbook.functions.text import credit_score
 from parbook.operators import ledger, risk
 
-PAST_DUE = F.col("current_days_past_due") > 0
+def _past_due() -> Column:
+    return F.col("current_days_past_due") > 0
 
 
 def _money_sum(column: str) -> Column:
@@ -31,7 +32,7 @@ def portfolio_by_state(report: DataFrame) -> DataFrame:
         _money_sum("total_amount_expected"),
         _money_sum("total_amount_paid"),
         _money_sum("amount_at_risk"),
-        F.count(F.when(PAST_DUE, True)).alias("loans_past_due"),
+        F.count(F.when(_past_due(), True)).alias("loans_past_due"),
     )
 
 
@@ -102,7 +103,7 @@ def credit_score_band_risk(report: DataFrame) -> DataFrame:
     band = score_band(credit_score("borrower_credit_score")).alias("band")
     return report.groupBy(band).agg(
         F.count(F.lit(1)).alias("loans"),
-        F.count(F.when(PAST_DUE, True)).alias("loans_past_due"),
+        F.count(F.when(_past_due(), True)).alias("loans_past_due"),
         _money_sum("amount_at_risk"),
         F.sum("par_days").cast("bigint").alias("par_days"),
     )
