@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parbook.functions.dates import as_of_day, iso_date, month_start, us_date
 from parbook.functions.money import MONEY, MONEY_TOTAL, round_money
-from parbook.operators.sequence import number_within_key
+from parbook.operators.sequence import number_within_key, per_day
 
 
 def schedule_rows(schedules: DataFrame) -> DataFrame:
@@ -99,16 +99,26 @@ def payment_sequence(payments: DataFrame, with_previous_date: bool = False) -> D
     return numbered.select(*cols)
 
 
+def schedule_days(schedules: DataFrame) -> DataFrame:
+    """Per loan and due date: instalment count and rounded amount due (NULL keys kept)."""
+    return per_day(schedule_rows(schedules), "loan_id", "scheduled_date", "scheduled_amount")
+
+
+def payment_days(payments: DataFrame) -> DataFrame:
+    """Per loan and payment date: payment count and rounded amount paid (NULL keys kept)."""
+    return per_day(payment_rows(payments), "loan_id", "date_paid", "amount_paid")
+
+
 def schedule_summary(schedules: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per non-NULL loan_id of the schedule: last due date, amount due before today, due flag.
 
-    One aggregation with map-side combine, so a loan with many instalments costs
-    one partial row per task.
+    Built on the (loan, day) totals that the instalment numbering also uses, so in a
+    plan holding both the schedule is scanned and shuffled once.
     """
     today = as_of_day(as_of)
-    rows = schedule_rows(schedules).where(F.col("loan_id").isNotNull())
+    days = schedule_days(schedules).where(F.col("loan_id").isNotNull())
     due = F.col("scheduled_date") < F.lit(today)
-    return rows.groupBy("loan_id").agg(
+    return days.groupBy("loan_id").agg(
         F.max("scheduled_date").alias("last_due_date"),
         F.sum(F.when(due, F.col("scheduled_amount"))).cast(MONEY).alias("total_amount_expected"),
         F.max(F.coalesce(due, F.lit(False))).alias("has_due"),
@@ -118,9 +128,9 @@ def schedule_summary(schedules: DataFrame, as_of: dt.datetime) -> DataFrame:
 def payment_summary(payments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per non-NULL loan_id of the payments: last payment date and amount paid before today."""
     today = as_of_day(as_of)
-    rows = payment_rows(payments).where(F.col("loan_id").isNotNull())
+    days = payment_days(payments).where(F.col("loan_id").isNotNull())
     before = F.col("date_paid") < F.lit(today)
-    return rows.groupBy("loan_id").agg(
+    return days.groupBy("loan_id").agg(
         F.max("date_paid").alias("last_repayment_date"),
         F.sum(F.when(before, F.col("amount_paid"))).cast(MONEY).alias("total_amount_paid"),
         F.max(F.coalesce(before, F.lit(False))).alias("has_paid_before"),

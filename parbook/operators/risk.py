@@ -117,10 +117,15 @@ def pair_instalments(
 
 
 _INSTALMENT_COLUMNS = {
-    "loan_id", "schedule_id", "scheduled_date", "scheduled_amount", "schedule_num", "row_num",
-    "running_total_expected", "undated_instalments",
+    "loan_id", "schedule_id", "scheduled_date", "schedule_num", "row_num", "running_total_expected",
+    "undated_instalments",
 }
 
+RISK_COLUMNS = [
+    "loan_id", "schedule_id", "schedule_num", "scheduled_date", "running_total_expected", "payment_id",
+    "payment_num", "date_paid", "running_total_paid", "prev_date_paid", "amount_risk", "par_days",
+]
+
 
 def instalment_risk(schedules: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per due instalment, NULL loan_id included, paired by ordinal with a payment."""
@@ -128,7 +133,7 @@ def instalment_risk(schedules: DataFrame, payments: DataFrame, as_of: dt.datetim
         ledger.instalment_sequence(schedules, with_undated_count=True),
         ledger.payment_sequence(payments, with_previous_date=True),
         as_of,
-    )
+    ).select(*RISK_COLUMNS)
 
 
 def risk_summary(risk_rows: DataFrame) -> DataFrame:
@@ -179,7 +184,12 @@ def loan_metrics(schedules: DataFrame, payments: DataFrame, as_of: dt.datetime)
 
     Three aggregates keyed by loan_id (schedule side, payment side, paired
     instalments) are joined on that key; each is already hash-partitioned by it.
+    Rows without a loan_id never reach a loan's metrics, so they are dropped first
+    in every branch: the branches then read and shuffle each table identically and
+    Spark runs that scan and shuffle once.
     """
+    schedules = schedules.where(F.col("loan_id").isNotNull())
+    payments = payments.where(F.col("loan_id").isNotNull())
     due = ledger.schedule_summary(schedules, as_of)
     paid = ledger.payment_summary(payments, as_of).select(
         "loan_id", "last_repayment_date", "total_amount_paid"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parbook.functions.money import MONEY_TOTAL
 from parbook.functions.text import credit_score
 from parbook.operators import ledger, risk
+from parbook.session import shared_dir
 
 def _past_due() -> Column:
     return F.col("current_days_past_due") > 0
@@ -166,9 +167,14 @@ def portfolio_trend_month_end(
 
     One row per month from ``first_month`` to ``last_month``: loans past due,
     amount at risk, totals expected and paid, and PAR days summed over report rows.
+
+    The paired instalments feed three kinds of events and the per-loan date
+    bounds, so they are checkpointed once (in the session's shared checkpoint
+    folder) instead of being paired again for each consumer.
     """
     months = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
     spark = loans.sparkSession
+    shared_dir(spark)
 
     # Report rows per loan_id: the loans-borrowers join can repeat a loan.
     weight = (
@@ -178,87 +184,84 @@ def portfolio_trend_month_end(
         .agg(F.count(F.lit(1)).alias("report_rows"))
     )
 
+    # Rows without a loan_id never reach a report row.
+    schedules = schedules.where(F.col("loan_id").isNotNull())
+    payments = payments.where(F.col("loan_id").isNotNull())
     inst = ledger.instalment_sequence(schedules, with_undated_count=True, with_next_date=True)
     pays = ledger.payment_sequence(payments, with_previous_date=True)
-    paired = risk.pair_instalments(inst, pays, as_of=None).where(F.col("loan_id").isNotNull())
+    paired = (
+        risk.pair_instalments(inst, pays, as_of=None)
+        .select("loan_id", "scheduled_date", "next_scheduled_date", "scheduled_amount", "amount_risk", "par_days")
+        .checkpoint(eager=True)
+    )
 
-    def start(day: str) -> Column:
-        return _first_end_after(F.col(day), first_month)
+    def start(day: Column) -> Column:
+        return _first_end_after(day, first_month)
 
-    # Each event row: metric, loan_id, month index where the value starts counting,
-    # month index where it stops (NULL = never), the value, and whether it is non-NULL.
-    def event(metric: str, df: DataFrame, begin: Column, stop: Column | None, value: Column) -> DataFrame:
-        return df.select(
+    def event(metric: str, begin: Column, stop: Column | None, value: Column) -> Column:
+        return F.struct(
             F.lit(metric).alias("metric"),
-            "loan_id",
             begin.alias("start"),
             (stop if stop is not None else F.lit(None).cast("int")).alias("stop"),
             value.cast("decimal(28,2)").alias("value"),
             value.isNotNull().cast("int").alias("known"),
         )
 
-    risk_events = event(
-        "amount_at_risk",
-        paired,
-        start("scheduled_date"),
-        F.when(F.col("next_scheduled_date").isNotNull(), start("next_scheduled_date")),
-        F.col("amount_risk"),
+    # Each event: metric, month index where the value starts counting, month index
+    # where it stops (NULL = never), the value, and whether it is non-NULL.
+    due_from = start(F.col("scheduled_date"))
+    next_due = F.col("next_scheduled_date")
+    instalment_events = paired.select(
+        "loan_id",
+        F.inline(
+            F.array(
+                event("amount_at_risk", due_from, F.when(next_due.isNotNull(), start(next_due)), F.col("amount_risk")),
+                event("par_days", due_from, None, F.col("par_days")),
+                event("total_amount_expected", due_from, None, F.col("scheduled_amount")),
+            )
+        ),
     )
-    par_events = event("par_days", paired, start("scheduled_date"), None, F.col("par_days"))
 
-    sched = ledger.schedule_rows(schedules).where(
-        F.col("loan_id").isNotNull() & F.col("scheduled_date").isNotNull()
+    due_dates = paired.groupBy("loan_id").agg(
+        F.min("scheduled_date").alias("first_due"), F.max("scheduled_date").alias("last_due_date")
     )
-    expected_events = event(
-        "total_amount_expected", sched, start("scheduled_date"), None, F.col("scheduled_amount")
-    )
-    first_due = sched.groupBy("loan_id").agg(F.min("scheduled_date").alias("first_due"))
+    paid_days = ledger.payment_days(payments).where(F.col("date_paid").isNotNull())
 
     # A payment counts towards total paid once it is before the day and the loan has
-    # something due. Payments are reduced per (loan, day) before meeting the loan table.
-    paid_days = (
-        ledger.payment_rows(payments)
-        .where(F.col("loan_id").isNotNull() & F.col("date_paid").isNotNull())
-        .groupBy("loan_id", "date_paid")
-        .agg(F.sum("amount_paid").alias("amount_paid"))
-        .join(first_due, "loan_id", "inner")
-    )
-    paid_events = event(
-        "total_amount_paid",
-        paid_days,
-        F.greatest(start("date_paid"), start("first_due")),
-        None,
-        F.col("amount_paid"),
+    # something due; payments arrive reduced to one row per (loan, day).
+    paid_events = paid_days.join(due_dates, "loan_id", "inner").select(
+        "loan_id",
+        F.inline(
+            F.array(
+                event(
+                    "total_amount_paid",
+                    F.greatest(start(F.col("date_paid")), start(F.col("first_due"))),
+                    None,
+                    F.col("amount_paid"),
+                )
+            )
+        ),
     )
 
-    # Past due at a month end: last repayment before last due date, and that due date
-    # is on or before the month end (the fraction of days is then at least 0.5).
-    last = (
-        sched.groupBy("loan_id")
-        .agg(F.max("scheduled_date").alias("last_due_date"))
-        .join(
-            ledger.payment_rows(payments)
-            .where(F.col("loan_id").isNotNull())
-            .groupBy("loan_id")
-            .agg(F.max("date_paid").alias("last_repayment_date")),
+    # Past due at a month end: last repayment before the last due date, and that due
+    # date on or before the month end (the fraction of days is then at least 0.5).
+    last_paid = paid_days.groupBy("loan_id").agg(F.max("date_paid").alias("last_repayment_date"))
+    past_due_events = (
+        due_dates.join(last_paid, "loan_id", "inner")
+        .where(F.col("last_repayment_date") < F.col("last_due_date"))
+        .select(
             "loan_id",
-            "inner",
+            F.inline(
+                F.array(event("loans_past_due", _month_index(F.col("last_due_date"), first_month), None, F.lit(1)))
+            ),
         )
-        .where(F.col("last_repayment_date") < F.col("last_due_date"))
-    )
-    past_due_events = event(
-        "loans_past_due", last, _month_index(F.col("last_due_date"), first_month), None, F.lit(1)
     )
 
-    events = (
-        risk_events.unionByName(par_events)
-        .unionByName(expected_events)
-        .unionByName(paid_events)
-        .unionByName(past_due_events)
-    )
+    events = instalment_events.unionByName(paid_events).unionByName(past_due_events)
+
     # Collapse to one row per (metric, loan, start, stop) before weighting by report
-    # rows; indexes outside the axis are clamped to its ends.
-    # (greatest and least skip NULLs, so an open end is kept NULL explicitly).
+    # rows; indexes outside the axis are clamped to its ends (greatest and least
+    # skip NULLs, so an open end is kept NULL explicitly).
     def clamp(c: Column) -> Column:
         return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0)), F.lit(months)))
 
@@ -272,13 +275,19 @@ def portfolio_trend_month_end(
         (F.col("value") * F.col("report_rows")).alias("value"),
         (F.col("known") * F.col("report_rows")).alias("known"),
     )
-    opens = weighted.select("metric", F.col("start").alias("month"), "value", "known")
-    closes = weighted.where(F.col("stop").isNotNull()).select(
-        "metric", F.col("stop").alias("month"), (-F.col("value")).alias("value"), (-F.col("known")).alias("known")
-    )
     deltas = (
-        opens.unionByName(closes)
-        .where(F.col("month") < months)
+        weighted.select(
+            "metric",
+            F.inline(
+                F.array(
+                    F.struct(F.col("start").alias("month"), F.col("value"), F.col("known")),
+                    F.struct(
+                        F.col("stop").alias("month"), (-F.col("value")).alias("value"), (-F.col("known")).alias("known")
+                    ),
+                )
+            ),
+        )
+        .where(F.col("month").isNotNull() & (F.col("month") < months))
         .groupBy("metric", "month")
         .agg(F.sum("value").alias("value"), F.sum("known").alias("known"))
     )
@@ -296,9 +305,7 @@ def portfolio_trend_month_end(
         F.sum("known").over(running).alias("known"),
     )
     value = F.when(F.col("known") > 0, F.col("value"))
-    wide = totals.groupBy("month").agg(
-        *[F.max(F.when(F.col("metric") == m, value)).alias(m) for m in metrics]
-    )
+    wide = totals.groupBy("month").agg(*[F.max(F.when(F.col("metric") == m, value)).alias(m) for m in metrics])
     return wide.select(
         F.last_day(F.add_months(F.lit(first_month), F.col("month"))).alias("month_end"),
         F.coalesce(F.col("loans_past_due"), F.lit(0)).cast("bigint").alias("loans_past_due"),

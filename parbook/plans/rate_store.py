@@ -44,9 +44,15 @@ def applied_path(table_path: str) -> str:
 
 
 def _write_days(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the ``rate_date`` partitions present in ``df``, one file per day."""
+    """Overwrite exactly the ``rate_date`` partitions present in ``df``, one file per day.
+
+    The partition count is given explicitly: a day holds a few rows, and without a
+    count adaptive execution would merge the whole shuffle into one task that then
+    writes every day's file in turn.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition("rate_date")
+        df.repartition(tasks, "rate_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("rate_date")
