@@ -2,6 +2,8 @@
 
 from parbook.functions.dates import (
     as_of_instant,
+    before_as_of,
+    days_between,
     days_since,
     iso_date,
     loan_date,
@@ -13,6 +15,8 @@ from parbook.functions.text import credit_score, file_id
 
 __all__ = [
     "as_of_instant",
+    "before_as_of",
+    "days_between",
     "credit_score",
     "days_since",
     "file_id",

@@ -96,6 +96,16 @@ def days_since(day: Column | str, as_of: dt.datetime) -> Column:
     return F.lit(as_of_days) - F.unix_date(_col(day)).cast("double")
 
 
+def days_between(end: Column | str, start: Column | str) -> Column:
+    """Signed whole days from ``start`` to ``end``."""
+    return F.datediff(_col(end), _col(start))
+
+
+def before_as_of(day: Column | str, as_of: dt.datetime) -> Column:
+    """True for dates strictly before the reporting day; NULL dates are never before it."""
+    return _col(day) < F.lit(as_of_day(as_of))
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the calendar month holding ``day``."""
     return F.trunc(_col(day), "month")

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parbook.functions.dates import as_of_day, iso_date, month_start, us_date
+from parbook.functions.dates import as_of_day, before_as_of, iso_date, month_start, us_date
 from parbook.functions.money import MONEY, MONEY_TOTAL, round_money
 from parbook.operators.sequence import number_within_key, per_day
 
@@ -115,9 +115,8 @@ def schedule_summary(schedules: DataFrame, as_of: dt.datetime) -> DataFrame:
     Built on the (loan, day) totals that the instalment numbering also uses, so in a
     plan holding both the schedule is scanned and shuffled once.
     """
-    today = as_of_day(as_of)
     days = schedule_days(schedules).where(F.col("loan_id").isNotNull())
-    due = F.col("scheduled_date") < F.lit(today)
+    due = before_as_of("scheduled_date", as_of)
     return days.groupBy("loan_id").agg(
         F.max("scheduled_date").alias("last_due_date"),
         F.sum(F.when(due, F.col("scheduled_amount"))).cast(MONEY).alias("total_amount_expected"),
@@ -127,9 +126,8 @@ def schedule_summary(schedules: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def payment_summary(payments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per non-NULL loan_id of the payments: last payment date and amount paid before today."""
-    today = as_of_day(as_of)
     days = payment_days(payments).where(F.col("loan_id").isNotNull())
-    before = F.col("date_paid") < F.lit(today)
+    before = before_as_of("date_paid", as_of)
     return days.groupBy("loan_id").agg(
         F.max("date_paid").alias("last_repayment_date"),
         F.sum(F.when(before, F.col("amount_paid"))).cast(MONEY).alias("total_amount_paid"),

@@ -62,10 +62,14 @@ def stamp_rates(quotes: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     )
 
 
+def filter_currencies(quotes: DataFrame, codes: tuple[str, ...] = CURRENCY_CODES) -> DataFrame:
+    """Quotes of the requested codes only, compared exactly ('ngn' and 'KES ' are dropped)."""
+    return quotes.where(F.col("currency_to").isin(*codes))
+
+
 def rate_snapshot(payloads: DataFrame, codes: tuple[str, ...] = CURRENCY_CODES) -> DataFrame:
-    """Rates-table rows for the requested codes only (exact text: 'ngn', 'KES ' are dropped)."""
-    quotes = flatten_rate_quotes(payloads).where(F.col("currency_to").isin(*codes))
-    return stamp_rates(quotes)
+    """Rates-table rows for the requested codes only, stamped with their fetch time."""
+    return stamp_rates(filter_currencies(flatten_rate_quotes(payloads), codes))
 
 
 def candidate_rows(payloads: DataFrame, codes: tuple[str, ...] = CURRENCY_CODES) -> DataFrame:

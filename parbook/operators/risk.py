@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parbook.functions.dates import as_of_day, days_since, loan_date
+from parbook.functions.dates import before_as_of, days_between, days_since, loan_date
 from parbook.functions.money import MONEY
 from parbook.operators import ledger
 
@@ -72,7 +72,7 @@ def pair_instalments(
     """
     dated = F.col("scheduled_date").isNotNull()
     if as_of is not None:
-        dated = F.col("scheduled_date") < F.lit(as_of_day(as_of))
+        dated = before_as_of("scheduled_date", as_of)
     due = instalments.where(dated).withColumn("_ordinal", F.col("schedule_num"))
     extra = [c for c in instalments.columns if c not in _INSTALMENT_COLUMNS]
     paid = payments.select(
@@ -92,7 +92,7 @@ def pair_instalments(
 
     paid_on, due_on, prev = F.col("date_paid"), F.col("scheduled_date"), F.col("prev_date_paid")
     covered = F.col("running_total_paid") >= F.col("running_total_expected")
-    days_late = F.datediff(paid_on, due_on)
+    days_late = days_between(paid_on, due_on)
     par_days = (
         F.when(prev.isNull(), days_late)
         .when((paid_on == due_on) & covered, F.lit(0))

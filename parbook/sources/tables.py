@@ -10,6 +10,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LOAN_TABLES = ("borrowers", "loans", "payment_schedules", "loan_payments")
 
@@ -35,3 +36,31 @@ class LoanBook:
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "LoanBook":
         return cls(*(read_table(spark, tables_dir, name) for name in LOAN_TABLES))
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, created empty with ``schema`` when absent.
+
+    An existing table is left exactly as it is.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        spark.createDataFrame([], schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the rows and schema of the Parquet table at ``path`` with ``df`` (no index column)."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame], **params: object) -> DataFrame:
+    """Run one Spark SQL statement (CTEs included) over ``tables`` registered as temporary views.
+
+    ``params`` are bound as named parameters (``:as_of``), never pasted into the text.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=params or None)

@@ -118,3 +118,14 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == dt.date(2022, 6, 15)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_before_as_of_and_days_between(spark):
+    from parbook.functions import before_as_of, days_between
+
+    as_of = dt.datetime(2022, 6, 15, 12, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame(
+        [(dt.date(2022, 6, 14), dt.date(2022, 2, 10)), (dt.date(2022, 6, 15), None), (None, None)], "d date, s date"
+    )
+    got = [tuple(r) for r in df.select(before_as_of("d", as_of), days_between("d", "s")).collect()]
+    assert got == [(True, 124), (False, None), (None, None)]
