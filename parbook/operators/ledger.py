@@ -60,7 +60,7 @@ def instalment_sequence(
         key="loan_id",
         day="scheduled_date",
         amount="scheduled_amount",
-        tie_break=[F.col("schedule_id").asc_nulls_first(), F.col("scheduled_amount").asc_nulls_first()],
+        tie_break=["schedule_id", "scheduled_amount"],
         num_col="schedule_num",
         rev_col="row_num",
         total_col="running_total_expected",
@@ -87,7 +87,7 @@ def payment_sequence(payments: DataFrame, with_previous_date: bool = False) -> D
         key="loan_id",
         day="date_paid",
         amount="amount_paid",
-        tie_break=[F.col("payment_id").asc_nulls_first(), F.col("amount_paid").asc_nulls_first()],
+        tie_break=["payment_id", "amount_paid"],
         num_col="payment_num",
         rev_col="row_num",
         total_col="running_total_paid",

@@ -123,6 +123,10 @@ def top_borrowers_at_risk(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     return portfolio.top_borrowers_at_risk(portfolio.borrower_exposure(_report(spark, tables_dir, as_of)))
 
 
+def vintage_collections(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return portfolio.vintage_collections(_report(spark, tables_dir, as_of))
+
+
 def credit_score_band_risk(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     return portfolio.credit_score_band_risk(_report(spark, tables_dir, as_of))
 

@@ -110,6 +110,22 @@ def credit_score_band_risk(report: DataFrame) -> DataFrame:
     )
 
 
+def vintage_collections(report: DataFrame) -> DataFrame:
+    """Per release month (the loan's cohort): loans, amount lent, expected, paid, at risk, past due.
+
+    Loans whose release date cannot be read form the NULL cohort. Comparing cohorts
+    shows whether newer lending is collected better or worse than older lending.
+    """
+    return report.groupBy(F.trunc("date_of_release", "month").alias("release_month")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("loan_amount").alias("loan_amount"),
+        _money_sum("total_amount_expected"),
+        _money_sum("total_amount_paid"),
+        _money_sum("amount_at_risk"),
+        F.count(F.when(_past_due(), True)).alias("loans_past_due"),
+    )
+
+
 def approx_dpd_quantiles_by_state(report: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of days past due per state, exact counts.
 
@@ -356,6 +372,15 @@ SELECT CAST(row_number() OVER (ORDER BY amount_at_risk DESC, borrower_id ASC) AS
 FROM exposure WHERE amount_at_risk IS NOT NULL
 ORDER BY amount_at_risk DESC, borrower_id ASC LIMIT 100"""
 
+VINTAGE_COLLECTIONS_SQL = _REPORT + """
+SELECT CAST(date_trunc('month', date_of_release) AS DATE) AS release_month, count(*) AS loans,
+    sum(loan_amount) AS loan_amount,
+    CAST(sum(total_amount_expected) AS DECIMAL(24,2)) AS total_amount_expected,
+    CAST(sum(total_amount_paid) AS DECIMAL(24,2)) AS total_amount_paid,
+    CAST(sum(amount_at_risk) AS DECIMAL(24,2)) AS amount_at_risk,
+    count(*) FILTER (WHERE current_days_past_due > 0) AS loans_past_due
+FROM report GROUP BY 1"""
+
 CREDIT_SCORE_BAND_RISK_SQL = _REPORT + r""",
 scored AS (
     SELECT *, CASE WHEN regexp_matches(regexp_replace(borrower_credit_score, '^\s+|\s+$', '', 'g'), '^[0-9]+$')

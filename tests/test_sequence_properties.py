@@ -71,3 +71,19 @@ def test_instalment_sequence_matches_definition(spark, rows, parts):
     ).repartition(parts)
     got = Counter(tuple(r) for r in ledger.instalment_sequence(df).collect())
     assert got == brute_force(rows)
+
+
+def test_many_copies_of_one_row_are_numbered_one_by_one(spark):
+    # One payment row repeated 5,000 times beside two other rows, made up for the test.
+    copies = 5000
+    rows = [("L1", "P1", "3/1/2022", 10.0)] * copies + [("L1", "P0", "3/1/2022", 1.0), ("L1", "P2", "2/1/2022", 5.0)]
+    df = spark.createDataFrame(rows, "loan_id string, payment_id string, date_paid string, amount_paid double")
+    out = ledger.payment_sequence(df, with_previous_date=True).collect()
+    assert sorted(r["payment_num"] for r in out) == list(range(1, copies + 3))
+    assert all(r["payment_num"] + r["row_num"] == copies + 3 for r in out)
+    first = [r for r in out if r["payment_num"] == 1][0]
+    assert (first["payment_id"], first["running_total_paid"], first["prev_payment_date"]) == ("P2", Decimal("5.00"), None)
+    march = {r["running_total_paid"] for r in out if r["payment_id"] != "P2"}
+    assert march == {Decimal(5 + 1 + 10 * copies).quantize(Decimal("0.01"))}
+    assert [r["payment_id"] for r in out if r["payment_num"] == 2] == ["P0"]
+    assert all(r["prev_payment_date"] == dt.date(2022, 3, 1) for r in out if r["payment_num"] > 2)
