@@ -224,20 +224,24 @@ def inconsistent_quotes(payloads: DataFrame) -> DataFrame:
 def late_landed_payloads(payloads: DataFrame) -> DataFrame:
     """Responses that landed after a newer response of the same UTC day had landed.
 
-    Per day, responses are ordered newest fetch first; the frame "strictly newer
-    fetches" gives the earliest landing among them. A day holds a handful of
-    responses, so the window partition is small.
+    Responses are first reduced to distinct (fetched_at, landed_at) pairs with
+    their number of copies, so repeated landings never crowd one task. Per day,
+    pairs are ordered newest fetch first, and the frame "strictly newer fetches"
+    gives the earliest landing among them. Each late pair is then expanded back
+    into its copies, since every landed row is listed.
     """
+    pairs = payloads.groupBy("fetched_at", "landed_at").agg(F.count(F.lit(1)).alias("_copies"))
     newer_first = (
         Window.partitionBy(utc_date("fetched_at"))
         .orderBy(F.unix_micros("fetched_at").desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     earliest_newer = F.min("landed_at").over(newer_first)
-    return (
-        payloads.select("fetched_at", "landed_at", earliest_newer.alias("_newer_landed"))
-        .where(F.col("_newer_landed") < F.col("landed_at"))
-        .select("fetched_at", "landed_at")
+    late = pairs.select("fetched_at", "landed_at", "_copies", earliest_newer.alias("_newer_landed")).where(
+        F.col("_newer_landed") < F.col("landed_at")
+    )
+    return late.select("fetched_at", "landed_at", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(
+        "fetched_at", "landed_at"
     )
 
 

@@ -35,12 +35,13 @@ def state_of_key(key: Column) -> Column:
 def export_loan_report(report: DataFrame, out_dir: str) -> DataFrame:
     """Write the report as CSV with a header row, one folder per state; returns rows per state.
 
-    Rows are range-partitioned by (state, loan_id) before the write, so each task
-    writes one contiguous slice: a large state is split across several tasks and
-    files instead of landing in one. The counts are read back from the files.
+    Rows are range-partitioned by (state, loan_id, row id) before the write, so
+    each task writes one contiguous slice: a large state - or many copies of one
+    loan row - is split across several tasks and files instead of landing in one.
+    The counts are read back from the files.
     """
-    keyed = report.withColumn(KEY, state_key(F.col("state")))
-    write_csv(keyed.repartitionByRange(KEY, "loan_id"), out_dir, partition_by=[KEY])
+    keyed = report.withColumn(KEY, state_key(F.col("state"))).withColumn("_row", F.monotonically_increasing_id())
+    write_csv(keyed.repartitionByRange(KEY, "loan_id", "_row").drop("_row"), out_dir, partition_by=[KEY])
     exported = read_report_export(report.sparkSession, out_dir, report.schema)
     return exported.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_written")).select(
         state_of_key(F.col(KEY)).alias("state"), "rows_written"
