@@ -94,7 +94,8 @@ def apply_snapshots(
 
     A day is rewritten when the batch holds a snapshot at least as new as the one
     last written for it. When the fetch times are equal, the day keeps the union of
-    both, so a response counted twice (re-landed, or a retried batch) changes nothing.
+    both, so a response counted twice (re-landed, or a retried batch) changes
+    nothing. A batch with no newer snapshot writes no file at all.
     The rows to write are checkpointed before the table's partitions are replaced,
     since they may include rows read from those same partitions.
     """
@@ -104,8 +105,11 @@ def apply_snapshots(
     todo = winners.join(F.broadcast(applied), "rate_date", "left").where(
         F.col("applied").isNull() | (F.col("winner") >= F.col("applied"))
     )
-    # One row per calendar day: a bounded broadcast.
-    todo = F.broadcast(todo)
+    # One row per calendar day: a bounded broadcast, and a cheap check that the
+    # batch changes anything at all (an empty or older batch writes nothing).
+    todo = F.broadcast(todo.checkpoint(eager=True))
+    if todo.isEmpty():
+        return
     fresh = candidates.join(
         todo,
         (utc_date(candidates["timestamp"]) == todo["rate_date"]) & (candidates["timestamp"] == todo["winner"]),

@@ -152,3 +152,26 @@ def test_drop_day_removes_only_that_day(spark, workdir):
 def test_snapshot_keeps_exact_codes_only(spark, code):
     payloads = spark.createDataFrame(_payload_rows([(_at(1, 1), _at(1, 1), [(code, 2.0), ("GHS", 4.0)])]), PAYLOAD_SCHEMA)
     assert [r["currency_to"] for r in rates.rate_snapshot(payloads).collect()] == ["GHS"]
+
+
+def test_batch_without_newer_snapshot_writes_nothing(spark, workdir):
+    table = os.path.join(workdir, "rates")
+    rate_store.create_rates_table(spark.createDataFrame([], RATES_SCHEMA), table)
+    rate_store.apply_snapshots(spark, spark.createDataFrame(_payload_rows(STEPS[:3]), PAYLOAD_SCHEMA), table)
+
+    def files():
+        return {
+            os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+            for d, _, names in os.walk(table)
+            for f in names
+        }
+
+    before = files()
+    # An empty response and a late, older response of 06-15 change no file.
+    for steps in (STEPS[5:], STEPS[4:5]):
+        rate_store.apply_snapshots(spark, spark.createDataFrame(_payload_rows(steps), PAYLOAD_SCHEMA), table)
+    assert files() == before
+    # Replaying a fetch already written rewrites its day with the same rows.
+    content = _table(rate_store.read_rates_table(spark, table))
+    rate_store.apply_snapshots(spark, spark.createDataFrame(_payload_rows(STEPS[:1]), PAYLOAD_SCHEMA), table)
+    assert _table(rate_store.read_rates_table(spark, table)) == content
