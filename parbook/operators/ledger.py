@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parbook.functions.dates import as_of_day, before_as_of, iso_date, month_start, us_date
 from parbook.functions.money import MONEY, MONEY_TOTAL, round_money
-from parbook.operators.sequence import number_within_key, per_day
+from parbook.operators.sequence import HOT_ROWS, number_within_key, per_day
 
 
 def schedule_rows(schedules: DataFrame) -> DataFrame:
@@ -44,7 +44,10 @@ def payment_rows(payments: DataFrame) -> DataFrame:
 
 
 def instalment_sequence(
-    schedules: DataFrame, with_undated_count: bool = False, with_next_date: bool = False
+    schedules: DataFrame,
+    with_undated_count: bool = False,
+    with_next_date: bool = False,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Every schedule row with schedule_num, row_num and running_total_expected.
 
@@ -52,7 +55,8 @@ def instalment_sequence(
     ``with_undated_count`` the result also carries ``undated_instalments``: how many
     of the loan's instalments have no readable due date (they are numbered first).
     With ``with_next_date`` it carries ``next_scheduled_date``: the due date of the
-    instalment numbered just after (NULL for the last one).
+    instalment numbered just after (NULL for the last one). A (loan, day) with more
+    than ``hot_rows`` instalments is numbered by collapsing repeated rows first.
     """
     rows = schedule_rows(schedules)
     numbered = number_within_key(
@@ -66,6 +70,7 @@ def instalment_sequence(
         total_col="running_total_expected",
         null_day_rows_col="undated_instalments" if with_undated_count else None,
         next_day_col="next_scheduled_date" if with_next_date else None,
+        hot_rows=hot_rows,
     )
     cols = ["loan_id", "schedule_id", "scheduled_date", "scheduled_amount", "schedule_num", "row_num", "running_total_expected"]
     if with_undated_count:
@@ -75,7 +80,7 @@ def instalment_sequence(
     return numbered.select(*cols)
 
 
-def payment_sequence(payments: DataFrame, with_previous_date: bool = False) -> DataFrame:
+def payment_sequence(payments: DataFrame, with_previous_date: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every payment row with payment_num, row_num and running_total_paid.
 
     Future-dated payments are included. With ``with_previous_date`` the result also
@@ -92,6 +97,7 @@ def payment_sequence(payments: DataFrame, with_previous_date: bool = False) -> D
         rev_col="row_num",
         total_col="running_total_paid",
         prev_day_col="prev_payment_date" if with_previous_date else None,
+        hot_rows=hot_rows,
     )
     cols = ["loan_id", "payment_id", "date_paid", "amount_paid", "payment_num", "row_num", "running_total_paid"]
     if with_previous_date:

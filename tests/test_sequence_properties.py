@@ -64,12 +64,13 @@ def brute_force(rows):
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(row, min_size=1, max_size=30), parts=st.integers(1, 5))
-def test_instalment_sequence_matches_definition(spark, rows, parts):
+@given(rows=st.lists(row, min_size=1, max_size=30), parts=st.integers(1, 5), hot_rows=st.sampled_from([0, 2, 1000]))
+def test_instalment_sequence_matches_definition(spark, rows, parts, hot_rows):
+    # hot_rows 0 numbers every (loan, day) by collapsing copies, 1000 none, 2 a mix.
     df = spark.createDataFrame(
         rows, "loan_id string, schedule_id string, expected_payment_date string, expected_payment_amount double"
     ).repartition(parts)
-    got = Counter(tuple(r) for r in ledger.instalment_sequence(df).collect())
+    got = Counter(tuple(r) for r in ledger.instalment_sequence(df, hot_rows=hot_rows).collect())
     assert got == brute_force(rows)
 
 
@@ -78,7 +79,7 @@ def test_many_copies_of_one_row_are_numbered_one_by_one(spark):
     copies = 5000
     rows = [("L1", "P1", "3/1/2022", 10.0)] * copies + [("L1", "P0", "3/1/2022", 1.0), ("L1", "P2", "2/1/2022", 5.0)]
     df = spark.createDataFrame(rows, "loan_id string, payment_id string, date_paid string, amount_paid double")
-    out = ledger.payment_sequence(df, with_previous_date=True).collect()
+    out = ledger.payment_sequence(df, with_previous_date=True, hot_rows=100).collect()
     assert sorted(r["payment_num"] for r in out) == list(range(1, copies + 3))
     assert all(r["payment_num"] + r["row_num"] == copies + 3 for r in out)
     first = [r for r in out if r["payment_num"] == 1][0]
