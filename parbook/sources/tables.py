@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from parbook.schemas import LANDED_SCHEMAS
+
 LOAN_TABLES = ("borrowers", "loans", "payment_schedules", "loan_payments")
 
 
@@ -19,9 +21,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` from ``tables_dir``, with ``schema`` when it is known.
+
+    A known schema saves reading file footers to discover it.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class LoanBook:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "LoanBook":
-        return cls(*(read_table(spark, tables_dir, name) for name in LOAN_TABLES))
+        return cls(*(read_table(spark, tables_dir, name, LANDED_SCHEMAS[name]) for name in LOAN_TABLES))
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
