@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from parbook.operators import risk
-from parbook.sources.landed import CSV_TEXT_OPTIONS, write_csv
+from parbook.sources.landed import read_csv_export, write_csv
 from parbook.sources.workbooks import write_workbooks
 
 KEY = "state_key"
-# Marks a quoted empty field on read, so '' and NULL text cells come back apart.
-_EMPTY_MARK = "\u0000empty\u0000"
 
 
 def state_key(state: Column) -> Column:
@@ -50,15 +48,13 @@ def export_loan_report(report: DataFrame, out_dir: str) -> DataFrame:
 
 def read_report_export(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """Read an export back with the report's schema plus ``state_key``; '' and NULL kept apart."""
-    full = StructType([*schema.fields, StructField(KEY, StringType())])
-    df = spark.read.options(header="true", emptyValue=_EMPTY_MARK, **CSV_TEXT_OPTIONS).schema(full).csv(out_dir)
-    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-    return df.select(
-        *[
-            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
-            for c in df.columns
-        ]
-    )
+    return read_csv_export(spark, out_dir, StructType([*schema.fields, StructField(KEY, StringType())]))
+
+
+def write_loan_report(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write the whole report as CSV with a header row and no index column; return it read back."""
+    write_csv(report, out_dir)
+    return read_csv_export(report.sparkSession, out_dir, report.schema)
 
 
 def export_report_workbooks(report: DataFrame, out_dir: str, rows_per_file: int = 200_000) -> DataFrame:

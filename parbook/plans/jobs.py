@@ -100,8 +100,9 @@ def loans_with_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """The per-loan risk report: the flagship job."""
-    return _report(spark, tables_dir, as_of)
+    """The per-loan risk report, written as CSV with a header row and read back: the flagship job."""
+    out = os.path.join(new_work_dir(spark, "report"), "loan_report")
+    return export.write_loan_report(_report(spark, tables_dir, as_of), out)
 
 
 # --- portfolio views --------------------------------------------------------

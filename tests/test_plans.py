@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from parbook.operators import risk
 from parbook.plans import jobs
+from parbook.sources.tables import LoanBook
 from tests.conftest import tables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]
@@ -14,10 +16,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _report(spark, tables_dir):
+    book = LoanBook.read(spark, tables_dir)
+    return risk.loan_report(book.borrowers, book.loans, book.payment_schedules, book.loan_payments, jobs.REPORT_AS_OF)
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        jobs.loan_report,
+        _report,
         jobs.instalment_risk,
         jobs.portfolio_trend_month_end,
         jobs.borrower_exposure,
