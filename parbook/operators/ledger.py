@@ -216,10 +216,8 @@ inst AS (
         CAST(row_number() OVER (PARTITION BY loan_id ORDER BY scheduled_date ASC NULLS FIRST,
             schedule_id ASC NULLS FIRST, scheduled_amount ASC NULLS FIRST) AS INTEGER) AS schedule_num,
         CAST(count(*) OVER (PARTITION BY loan_id) AS INTEGER) AS n_in_loan,
-        CAST(CASE WHEN scheduled_date IS NULL
-             THEN sum(scheduled_amount) OVER (PARTITION BY loan_id, scheduled_date)
-             ELSE sum(scheduled_amount) OVER (PARTITION BY loan_id ORDER BY scheduled_date ASC NULLS LAST
-                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS DECIMAL(18,2)) AS running_total_expected
+        CAST(sum(scheduled_amount) OVER (PARTITION BY loan_id ORDER BY scheduled_date ASC NULLS FIRST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_total_expected
     FROM sched
 )"""
 
@@ -229,10 +227,8 @@ pseq AS (
         CAST(row_number() OVER (PARTITION BY loan_id ORDER BY date_paid ASC NULLS FIRST,
             payment_id ASC NULLS FIRST, amount_paid ASC NULLS FIRST) AS INTEGER) AS payment_num,
         CAST(count(*) OVER (PARTITION BY loan_id) AS INTEGER) AS n_in_loan,
-        CAST(CASE WHEN date_paid IS NULL
-             THEN sum(amount_paid) OVER (PARTITION BY loan_id, date_paid)
-             ELSE sum(amount_paid) OVER (PARTITION BY loan_id ORDER BY date_paid ASC NULLS LAST
-                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS DECIMAL(18,2)) AS running_total_paid
+        CAST(sum(amount_paid) OVER (PARTITION BY loan_id ORDER BY date_paid ASC NULLS FIRST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_total_paid
     FROM pay
 )"""
 

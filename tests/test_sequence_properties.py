@@ -54,10 +54,11 @@ def brute_force(rows):
         )
         n = len(order)
         for i, (l, sid, day, amount) in enumerate(order, start=1):
+            # Undated rows come first: they total among themselves and count for every dated row.
             if day is None:
                 peers = [r[3] for r in group if r[2] is None and r[3] is not None]
             else:
-                peers = [r[3] for r in group if r[2] is not None and r[2] <= day and r[3] is not None]
+                peers = [r[3] for r in group if (r[2] is None or r[2] <= day) and r[3] is not None]
             total = sum(peers) if peers else None
             out.append((l, sid, day, amount, i, n - i + 1, total))
     return Counter(out)
