@@ -112,7 +112,7 @@ def pair_instalments(
         "prev_date_paid",
         (F.col("running_total_expected") - F.col("running_total_paid")).cast(MONEY).alias("amount_risk"),
         par_days.cast("int").alias("par_days"),
-        *[c for c in extra if c != "undated_instalments"],
+        *extra,
     )
 
 
