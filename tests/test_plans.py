@@ -52,3 +52,10 @@ def test_no_window_runs_over_a_whole_loan(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     row_level = [w for w in windows if "row_number()" in w]
     assert row_level and all("_seq_day" in w for w in row_level)
+
+
+def test_numbering_without_hot_days_scans_each_table_at_most_twice(spark):
+    # Once for the rows, once for the per-(loan, day) totals; no hot-day branch.
+    plan = _plan(jobs.payment_sequence(spark, tables("sf0.001")))
+    assert plan.count("FileScan") <= 2
+    assert "BroadcastNestedLoopJoin" not in plan and "LeftAnti" not in plan
