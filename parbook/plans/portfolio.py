@@ -393,8 +393,9 @@ SELECT CASE WHEN score IS NULL THEN 'unknown' WHEN score < 500 THEN '<500'
     CAST(sum(amount_at_risk) AS DECIMAL(24,2)) AS amount_at_risk, CAST(sum(par_days) AS BIGINT) AS par_days
 FROM scored GROUP BY 1"""
 
-# Every month end's report, computed literally: instalments due before each month
-# end are paired again per month, and days past due use that month end at noon.
+# Every month end's report, computed the plain way: instalments due before each
+# month end are paired again per month, days past due use that month end at noon,
+# and each loan's figures count once per report row of the loan.
 PORTFOLIO_TREND_MONTH_END_SQL = (
     "WITH"
     + ledger.SCHEDULE_ROWS_SQL
@@ -456,30 +457,49 @@ last_dates AS (
     SELECT s.loan_id, s.last_due_date, p.last_repayment_date FROM
         (SELECT loan_id, max(scheduled_date) AS last_due_date FROM sched
          WHERE loan_id IS NOT NULL GROUP BY 1) s
-        LEFT JOIN (SELECT loan_id, max(date_paid) AS last_repayment_date FROM pay
+        JOIN (SELECT loan_id, max(date_paid) AS last_repayment_date FROM pay
          WHERE loan_id IS NOT NULL GROUP BY 1) p ON p.loan_id = s.loan_id
 ),
-report AS (
-    SELECT m.month_end, l.loan_id,
-        CASE WHEN ld.loan_id IS NULL THEN NULL
-             WHEN ld.last_repayment_date < ld.last_due_date
-             THEN (epoch(m.month_end) / 86400.0 + 0.5) - CAST(ld.last_due_date - DATE '1970-01-01' AS DOUBLE)
-             ELSE 0.0 END AS current_days_past_due,
-        e.total_amount_expected,
-        CASE WHEN e.loan_id IS NOT NULL THEN pd.total_amount_paid END AS total_amount_paid,
-        lr.amount_at_risk, pr.par_days
-    FROM months m CROSS JOIN loans l
-    LEFT JOIN borrowers b ON b.borrower_id = l.borrower_id
-    LEFT JOIN last_dates ld ON ld.loan_id = l.loan_id
-    LEFT JOIN expected e ON e.month_end = m.month_end AND e.loan_id = l.loan_id
-    LEFT JOIN paid pd ON pd.month_end = m.month_end AND pd.loan_id = l.loan_id
-    LEFT JOIN last_risk lr ON lr.month_end = m.month_end AND lr.loan_id = l.loan_id
-    LEFT JOIN per_loan_risk pr ON pr.month_end = m.month_end AND pr.loan_id = l.loan_id
+weights AS (
+    SELECT l.loan_id, count(*) AS report_rows
+    FROM loans l LEFT JOIN borrowers b ON b.borrower_id = l.borrower_id
+    WHERE l.loan_id IS NOT NULL GROUP BY l.loan_id
+),
+past_due AS (
+    SELECT m.month_end, sum(w.report_rows) AS loans_past_due
+    FROM last_dates ld
+    JOIN weights w ON w.loan_id = ld.loan_id
+    JOIN months m ON ld.last_repayment_date < ld.last_due_date
+        AND (epoch(m.month_end) / 86400.0 + 0.5) - CAST(ld.last_due_date - DATE '1970-01-01' AS DOUBLE) > 0
+    GROUP BY 1
+),
+at_risk AS (
+    SELECT lr.month_end, sum(lr.amount_at_risk * w.report_rows) AS amount_at_risk
+    FROM last_risk lr JOIN weights w ON w.loan_id = lr.loan_id GROUP BY 1
+),
+par AS (
+    SELECT pr.month_end, sum(pr.par_days * w.report_rows) AS par_days
+    FROM per_loan_risk pr JOIN weights w ON w.loan_id = pr.loan_id GROUP BY 1
+),
+expected_total AS (
+    SELECT e.month_end, sum(e.total_amount_expected * w.report_rows) AS total_amount_expected
+    FROM expected e JOIN weights w ON w.loan_id = e.loan_id GROUP BY 1
+),
+paid_total AS (
+    SELECT pd.month_end, sum(pd.total_amount_paid * w.report_rows) AS total_amount_paid
+    FROM paid pd
+    JOIN expected e ON e.month_end = pd.month_end AND e.loan_id = pd.loan_id
+    JOIN weights w ON w.loan_id = pd.loan_id GROUP BY 1
 )
-SELECT month_end, count(*) FILTER (WHERE current_days_past_due > 0) AS loans_past_due,
-    CAST(sum(amount_at_risk) AS DECIMAL(24,2)) AS amount_at_risk,
-    CAST(sum(total_amount_expected) AS DECIMAL(24,2)) AS total_amount_expected,
-    CAST(sum(total_amount_paid) AS DECIMAL(24,2)) AS total_amount_paid,
-    CAST(sum(par_days) AS BIGINT) AS par_days
-FROM report GROUP BY month_end"""
+SELECT m.month_end, CAST(coalesce(pdue.loans_past_due, 0) AS BIGINT) AS loans_past_due,
+    CAST(ar.amount_at_risk AS DECIMAL(24,2)) AS amount_at_risk,
+    CAST(et.total_amount_expected AS DECIMAL(24,2)) AS total_amount_expected,
+    CAST(pt.total_amount_paid AS DECIMAL(24,2)) AS total_amount_paid,
+    CAST(par.par_days AS BIGINT) AS par_days
+FROM months m
+LEFT JOIN past_due pdue ON pdue.month_end = m.month_end
+LEFT JOIN at_risk ar ON ar.month_end = m.month_end
+LEFT JOIN par ON par.month_end = m.month_end
+LEFT JOIN expected_total et ON et.month_end = m.month_end
+LEFT JOIN paid_total pt ON pt.month_end = m.month_end"""
 )
