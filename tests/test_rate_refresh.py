@@ -175,3 +175,11 @@ def test_batch_without_newer_snapshot_writes_nothing(spark, workdir):
     content = _table(rate_store.read_rates_table(spark, table))
     rate_store.apply_snapshots(spark, spark.createDataFrame(_payload_rows(STEPS[:1]), PAYLOAD_SCHEMA), table)
     assert _table(rate_store.read_rates_table(spark, table)) == content
+
+
+def test_drop_day_without_rows_changes_nothing(spark, workdir):
+    table = os.path.join(workdir, "rates")
+    stored = spark.createDataFrame([(_at(10, 1), "USD", 1.0, 1.0, "NGN"), (None, "USD", 3.0, None, "NGN")], RATES_SCHEMA)
+    rate_store.create_rates_table(stored, table)
+    out = rate_store.drop_rates_day(spark, table, dt.date(2022, 6, 12))
+    assert sorted(r["USD_to_currency_rate"] for r in out.collect()) == [1.0, 3.0]
