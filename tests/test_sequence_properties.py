@@ -89,3 +89,37 @@ def test_many_copies_of_one_row_are_numbered_one_by_one(spark):
     assert march == {Decimal(5 + 1 + 10 * copies).quantize(Decimal("0.01"))}
     assert [r["payment_id"] for r in out if r["payment_num"] == 2] == ["P0"]
     assert all(r["prev_payment_date"] == dt.date(2022, 3, 1) for r in out if r["payment_num"] > 2)
+
+
+PAY_DATES = ["1/5/2022", "01/05/2022", "2/1/2022", "2/30/2022", "2022-02-01", "", None]
+pay_row = st.tuples(
+    st.sampled_from(["A", "B", None]),
+    st.sampled_from(["P1", "P2", None]),
+    st.sampled_from(PAY_DATES),
+    st.sampled_from([None, 10.0, 10.005, -3.0]),
+)
+
+
+def _us(text):
+    if text is None or not re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4}", text):
+        return None
+    m, d, y = (int(x) for x in text.split("/"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(pay_row, min_size=1, max_size=25), hot_rows=st.sampled_from([0, 1000]))
+def test_previous_payment_date_is_the_date_of_the_row_before(spark, rows, hot_rows):
+    df = spark.createDataFrame(rows, "loan_id string, payment_id string, date_paid string, amount_paid double")
+    out = ledger.payment_sequence(df, with_previous_date=True, hot_rows=hot_rows).collect()
+    dates = {}
+    for r in out:
+        dates[(r["loan_id"], r["payment_num"])] = r["date_paid"]
+    assert len(dates) == len(out)
+    for r in out:
+        expected = None if r["payment_num"] == 1 else dates[(r["loan_id"], r["payment_num"] - 1)]
+        assert r["prev_payment_date"] == expected
+    assert Counter(r["date_paid"] for r in out) == Counter(_us(t) for _, _, t, _ in rows)
