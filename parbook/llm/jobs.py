@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parbook.llm import byte_bpe, ordinal_quality, page_text, token_prefixes
+from parbook.llm import byte_bpe, contamination, language_crf, ordinal_quality, page_text, token_prefixes
 from parbook.sources.tables import read_table
 
 
@@ -28,3 +28,15 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordinal_quality.grade_documents(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold benchmark text, and how much of it."""
+    return contamination.judge_contamination(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, learned from the documents that state theirs."""
+    return language_crf.predict_languages(read_table(spark, tables_dir, "documents"))
