@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parbook.llm import byte_bpe, contamination, language_crf, ordinal_quality, page_text, token_prefixes
+from parbook.llm import block_dedup, byte_bpe, contamination, language_crf, ordinal_quality, page_text, token_prefixes
 from parbook.sources.tables import read_table
 
 
@@ -40,3 +40,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main language of every document, learned from the documents that state theirs."""
     return language_crf.predict_languages(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when passages of earlier documents are removed."""
+    return block_dedup.removal_digests(read_table(spark, tables_dir, "documents"))
