@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parbook.llm.suffix_arrays import suffix_array
 from parbook.llm.texts import keyed_texts
 from parbook.session import ship_package
 
@@ -43,31 +44,13 @@ def fold_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in sorted order; symbols must end in one that is nowhere else."""
-    order = np.argsort(symbols, kind="stable")
-    rank = np.empty(len(symbols), np.int64)
-    width = 1
-    sorted_keys = symbols[order]
-    while True:
-        rank[order] = np.concatenate([[0], np.cumsum(sorted_keys[1:] != sorted_keys[:-1])])
-        if rank[order[-1]] == len(symbols) - 1:
-            return order
-        following = np.zeros(len(symbols), np.int64)
-        following[:-width] = rank[width:] + 1
-        keys = rank * (len(symbols) + 1) + following
-        order = np.argsort(keys, kind="stable")
-        sorted_keys = keys[order]
-        width *= 2
-
-
 class FmIndex:
     """Backward search over runs of symbols from 1 up, each run ended by a 0."""
 
     def __init__(self, symbols: np.ndarray, top: int):
         ends = symbols == 0
         # Each end sorts apart from the others, so no comparison runs on into the next run.
-        order = suffix_order(np.where(ends, np.cumsum(ends), symbols + np.count_nonzero(ends)))
+        order = suffix_array(np.where(ends, np.cumsum(ends), symbols + np.count_nonzero(ends)))
         transform = symbols[order - 1]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=top + 1))])
         self.levels: list[tuple[int, np.ndarray, np.ndarray, int]] = []

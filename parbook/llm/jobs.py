@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parbook.llm import block_dedup, byte_bpe, contamination, language_crf, ordinal_quality, page_text, token_prefixes
+from parbook.llm import block_dedup, byte_bpe, contamination, language_crf, ordinal_quality, page_text, suffix_dedup, token_prefixes
 from parbook.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document when passages of earlier documents are removed."""
     return block_dedup.removal_digests(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when each run of 100 bytes is kept only where it occurs first."""
+    return suffix_dedup.removed_byte_digests(read_table(spark, tables_dir, "documents"))
