@@ -65,7 +65,7 @@ def _packets(layout: KeyLayout, keys_of):
         for batch in batches:
             for part in slices(batch):
                 texts = part.column(1).cast(pa.binary()).to_pylist()
-                codes = part.column(2).to_pylist() if part.num_columns > 2 else [None] * len(texts)
+                codes = part.column("codes").to_pylist() if "codes" in part.schema.names else [None] * len(texts)
                 hashes, flags = zip(*map(keys_of, texts, codes))
                 owner = np.repeat(np.arange(len(texts)), list(map(len, hashes)))
                 ids = part.column(0).to_numpy(zero_copy_only=False)
@@ -99,32 +99,36 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     return gather(answer_keys(candidates.mapInArrow(_packets(windows, extended), PACKET_SCHEMA), windows, None))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every passage of at least 13 words that a document with a smaller doc_id has too.
 
-    Words are divided by ASCII white space and compared as they are. Returns ``doc_id, n_words,
-    n_removed, kept``: the kept words joined by one space. Windows are judged on the input, so
-    the first document that has a passage keeps it whole. A null or empty text has no words, a
-    text of fewer than 13 words stays; rows that repeat a doc_id count as one document.
+    Words are divided by ASCII white space and compared as they are. Returns ``doc_id``, the
+    columns named in ``carry``, ``n_words, n_removed, kept``: the text as it was if nothing goes,
+    else the kept words joined by one space.
+    Windows are judged on the input, so the first document that has a passage keeps it whole.
+    A null or empty text has no words, a text of fewer than 13 words stays; rows that repeat a
+    doc_id count as one document, and rows without one are left out.
     """
-    return _removed(documents, "kept string", lambda kept: kept)
+    return _removed(documents, carry, "kept", lambda text, words, changed: b" ".join(words) if changed else text)
 
 
 def removal_digests(documents: DataFrame) -> DataFrame:
-    """As ``remove_repeats``, with ``kept_sha256`` in place of the text."""
-    return _removed(documents, "kept_sha256 string", lambda kept: hashlib.sha256(kept).hexdigest().encode())
+    """As ``remove_repeats``, with ``kept_sha256``, over the kept words joined by one space, in place of the text."""
+    return _removed(
+        documents, (), "kept_sha256", lambda text, words, changed: hashlib.sha256(b" ".join(words)).hexdigest().encode()
+    )
 
 
-def _removed(documents: DataFrame, column: str, finish) -> DataFrame:
-    texts = keyed_texts(documents)
+def _removed(documents: DataFrame, carry: tuple[str, ...], name: str, finish) -> DataFrame:
+    own = [documents[column].alias(f"carried_{i}") for i, column in enumerate(carry)]
+    texts = keyed_texts(documents, more=own).where("doc_id IS NOT NULL")
     windows = KeyLayout(buckets_for(texts), 8)
-    name = column.split()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 totals, removed, kept = [], [], []
-                for text, codes in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()):
+                for text, codes in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column("codes").to_pylist()):
                     words = text.split()
                     totals.append(len(words))
                     if codes:
@@ -132,11 +136,13 @@ def _removed(documents: DataFrame, column: str, finish) -> DataFrame:
                         gone = covered(np.isin(around, joined(codes, np.uint64)), WINDOW_WORDS, len(words))
                         words = [word for word, out in zip(words, gone.tolist()) if not out]
                     removed.append(totals[-1] - len(words))
-                    kept.append(finish(b" ".join(words)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                    names=["doc_id", "n_words", "n_removed", name],
-                )
+                    kept.append(finish(text, words, removed[-1] > 0))
+                columns = [part.column(0), *part.columns[2:-1], pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string())], names=names)
 
+    carried = {field.name: field.dataType.simpleString() for field in texts.schema.fields[2:]}
+    columns = {"doc_id": "bigint", **carried, "n_words": "bigint", "n_removed": "bigint", name: "string"}
+    names = list(columns)
     found = texts.join(repeated_windows(texts), "doc_id", "left")
-    return found.mapInArrow(run, f"doc_id bigint, n_words bigint, n_removed bigint, {column}")
+    result = found.mapInArrow(run, ", ".join(" ".join(column) for column in columns.items()))
+    return result.withColumnsRenamed(dict(zip(carried, carry)))

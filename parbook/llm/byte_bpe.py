@@ -10,11 +10,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
 from parbook.llm.texts import keyed_texts, map_texts, read_local_file
+from parbook.session import ship_package
 
 # The pattern that the rank files were trained with.
 SPLIT_PATTERN = (
@@ -69,11 +72,10 @@ class ByteBpe:
 def encode_documents(
     documents: DataFrame, tokenizer_dir: str | None = None, rank_file: str = "byte_bpe_multi_50k.tiktoken"
 ) -> DataFrame:
-    """Token ids of every whole text, and the bytes they decode to.
+    """Token ids of every whole text: ``doc_id, n_tokens, ids array<int>``.
 
-    Returns ``doc_id, ids array<int>, decoded binary``. A null or empty text has no
-    ids and decodes to no bytes. Special tokens are never produced: their strings in
-    a text are ordinary text. Repeated rows are encoded each on their own.
+    A null or empty text has no ids. Special tokens are never produced: their strings in a
+    text are ordinary text. Repeated rows are encoded each on their own.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_local_file(tokenizer_dir, rank_file))
 
@@ -82,11 +84,28 @@ def encode_documents(
 
         def encode(texts: list[bytes]) -> dict[str, object]:
             ids = [bpe.encode(text.decode()) for text in texts]
-            return {"ids": _int_lists(ids), "decoded": [bpe.decode(tokens) for tokens in ids]}
+            return {"n_tokens": list(map(len, ids)), "ids": pa.array(ids, pa.list_(pa.int32()))}
 
         return encode
 
-    return map_texts(keyed_texts(documents), make, "ids array<int>, decoded binary")
+    return map_texts(keyed_texts(documents), make, "n_tokens bigint, ids array<int>")
+
+
+def decode_documents(
+    encoded: DataFrame, tokenizer_dir: str | None = None, rank_file: str = "byte_bpe_multi_50k.tiktoken"
+) -> DataFrame:
+    """The raw bytes of every row of ids: ``doc_id, decoded binary``; null or no ids give no bytes."""
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_local_file(tokenizer_dir, rank_file))
+    ship_package(encoded.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBpe(parse_ranks(ranks.value))
+        for batch in batches:
+            decoded = [bpe.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(decoded, pa.binary())], names=["doc_id", "decoded"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, decoded binary")
 
 
 def token_digests(
@@ -117,8 +136,3 @@ def token_digests(
 
     return map_texts(keyed_texts(documents), make, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
-
-def _int_lists(lists: list[list[int]]):
-    import pyarrow as pa
-
-    return pa.array(lists, pa.list_(pa.int32()))

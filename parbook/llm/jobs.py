@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parbook.llm import block_dedup, byte_bpe, contamination, language_crf, ordinal_quality, page_text, suffix_dedup, token_prefixes
+from parbook.llm import (
+    block_dedup,
+    byte_bpe,
+    contamination,
+    jaccard_join,
+    language_crf,
+    ordinal_quality,
+    page_text,
+    suffix_dedup,
+    token_prefixes,
+)
+from parbook.session import shared_dir
 from parbook.sources.tables import read_table
 
 
@@ -50,3 +61,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document when each run of 100 bytes is kept only where it occurs first."""
     return suffix_dedup.removed_byte_digests(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    shared_dir(spark)
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))

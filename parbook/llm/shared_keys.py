@@ -97,11 +97,16 @@ def in_several_documents(starts: np.ndarray, docs: np.ndarray, flags: np.ndarray
     return several & np.logical_or.reduceat(flags, starts)
 
 
-def answer_keys(packets: DataFrame, layout: KeyLayout, rule: Rule | None) -> DataFrame:
+# Where an answer gives the number of documents that have a key: above this bit, and at most so many.
+COUNT_BIT, MOST_COUNTED = np.uint64(40), 1 << 20
+
+
+def answer_keys(packets: DataFrame, layout: KeyLayout, rule: Rule | None, counted: bool = False) -> DataFrame:
     """``doc_id, codes``: per document the selected keys, in one or more binary pieces.
 
     ``rule`` gets the first entry of each key, and all entries' documents and flags, and
     selects keys. Without a rule, a document gets the keys that a smaller doc_id has too.
+    ``counted`` adds to each code, from ``COUNT_BIT`` on, how many documents have the key.
     """
 
     def answer(table: pa.Table) -> pa.Table:
@@ -121,6 +126,8 @@ def answer_keys(packets: DataFrame, layout: KeyLayout, rule: Rule | None) -> Dat
         docs, keys = docs[chosen], keys[chosen]
         if layout.width < 8:
             keys = keys | np.uint64(bucket) << np.uint64(8 * layout.width)
+        if counted:
+            keys = keys | np.minimum(np.repeat(sizes, sizes)[chosen], MOST_COUNTED).astype(np.uint64) << COUNT_BIT
         order = np.argsort(docs, kind="stable")
         docs, keys = docs[order], keys[order]
         runs = _borders(docs)

@@ -256,7 +256,8 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or before it in the same document, where
     the two may overlap. Returns ``doc_id, n_bytes, n_removed, n_spans, kept binary``: removal may
     split a character, so what is left is bytes. A null or empty text has 0 bytes, and a text
-    shorter than 100 bytes stays whole. Rows must not repeat a doc_id.
+    shorter than 100 bytes stays whole. Rows that repeat a doc_id count as one place, and rows
+    without a doc_id are left out.
     """
     return _removed(documents, "kept binary", lambda kept: kept)
 
@@ -267,7 +268,7 @@ def removed_byte_digests(documents: DataFrame) -> DataFrame:
 
 
 def _removed(documents: DataFrame, column: str, finish) -> DataFrame:
-    texts = keyed_texts(documents)
+    texts = keyed_texts(documents).where("doc_id IS NOT NULL")
     name, kind = column.split()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parbook.session import ship_package
 
 
-def keyed_texts(table: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the key and the text, as ``doc_id`` and ``text``; a null text is empty.
+def keyed_texts(
+    table: DataFrame, id_col: str = "doc_id", text_col: str = "text", more: Sequence[Column] = ()
+) -> DataFrame:
+    """Only the key and the text, as ``doc_id`` and ``text``, and ``more``; a null text is empty.
 
-    Taking just these two columns also keeps any other column of the table, whatever
-    its name, away from the operators' own columns.
+    Taking just these columns keeps any other column of the table, whatever its name,
+    away from the operators' own columns.
     """
-    return table.select(table[id_col].alias("doc_id"), F.coalesce(table[text_col], F.lit("")).alias("text"))
+    return table.select(table[id_col].alias("doc_id"), F.coalesce(table[text_col], F.lit("")).alias("text"), *more)
 
 
 def map_texts(
