@@ -22,10 +22,9 @@ from parbook.llm.shared_keys import (
     KeyLayout,
     answer_keys,
     buckets_for,
-    gather,
     in_several_documents,
-    joined,
     slices,
+    with_answers,
 )
 from parbook.llm.texts import keyed_texts
 
@@ -58,45 +57,42 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def _packets(layout: KeyLayout, keys_of):
-    """A mapInArrow function that packs ``keys_of(text, codes) -> (hashes, flags)`` of each document."""
+def _anchors(layout: KeyLayout):
+    """Every rolling window as a probe; those at block borders are flagged as indexed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 texts = part.column(1).cast(pa.binary()).to_pylist()
-                codes = part.column("codes").to_pylist() if "codes" in part.schema.names else [None] * len(texts)
-                hashes, flags = zip(*map(keys_of, texts, codes))
-                owner = np.repeat(np.arange(len(texts)), list(map(len, hashes)))
-                ids = part.column(0).to_numpy(zero_copy_only=False)
-                yield layout.pack(ids, owner, np.concatenate(hashes), np.concatenate(flags))
+                probes = [rolling_hashes(word_hashes(text.split()), BLOCK_WORDS) for text in texts]
+                blocks = np.concatenate([np.arange(len(p)) % BLOCK_WORDS == 0 for p in probes])
+                owner = np.repeat(np.arange(len(texts)), list(map(len, probes)))
+                yield layout.pack(part.column(0).to_numpy(), owner, np.concatenate(probes), blocks)
 
     return run
 
 
-def _anchors(text: bytes, _) -> tuple[np.ndarray, np.ndarray]:
-    """Every rolling window as a probe; those at block borders are flagged as indexed blocks."""
-    probes = rolling_hashes(word_hashes(text.split()), BLOCK_WORDS)
-    return probes, np.arange(len(probes)) % BLOCK_WORDS == 0
-
-
-def repeated_windows(documents: DataFrame) -> DataFrame:
-    """``doc_id, codes``: hashes of the 13-word windows of each document that a smaller doc_id has too."""
-    buckets = buckets_for(documents)
-    probes, windows = KeyLayout(buckets, 3), KeyLayout(buckets, 8)
-    met = gather(answer_keys(documents.mapInArrow(_packets(probes, _anchors), PACKET_SCHEMA), probes, in_several_documents))
+def repeated_windows(texts: DataFrame, windows: KeyLayout) -> DataFrame:
+    """Answers with the 13-word windows of each document that a smaller doc_id has too."""
+    probes = KeyLayout(windows.buckets, 4)
+    met = answer_keys(texts.mapInArrow(_anchors(probes), PACKET_SCHEMA), probes, in_several_documents)
 
-    def extended(text: bytes, codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = word_hashes(text.split())
-        hit = np.isin(probes.code(rolling_hashes(words, BLOCK_WORDS)), joined(codes, np.uint64))
-        around = rolling_hashes(words, WINDOW_WORDS)
-        # A window is worth comparing if one of the seven short windows in it met a block.
-        reach = np.cumsum(np.concatenate([[0], hit]))
-        near = reach[BLOCK_WORDS : BLOCK_WORDS + len(around)] > reach[: len(around)]
-        return around[near], np.zeros(int(near.sum()), bool)
+    def extend(part: pa.RecordBatch, codes: list[np.ndarray]) -> pa.RecordBatch:
+        """Windows worth comparing: one of the seven short windows in them met a block."""
+        found = []
+        for text, met_codes in zip(part.column(1).cast(pa.binary()).to_pylist(), codes):
+            if not len(met_codes):
+                found.append(np.zeros(0, np.uint64))
+                continue
+            words = word_hashes(text.split())
+            hit = np.isin(probes.code(rolling_hashes(words, BLOCK_WORDS)), met_codes)
+            around = rolling_hashes(words, WINDOW_WORDS)
+            reach = np.cumsum(np.concatenate([[0], hit]))
+            found.append(around[reach[BLOCK_WORDS : BLOCK_WORDS + len(around)] > reach[: len(around)]])
+        owner = np.repeat(np.arange(len(found)), list(map(len, found)))
+        return windows.pack(part.column(0).to_numpy(), owner, np.concatenate(found), np.zeros(len(owner), bool))
 
-    candidates = documents.join(met, "doc_id")
-    return gather(answer_keys(candidates.mapInArrow(_packets(windows, extended), PACKET_SCHEMA), windows, None))
+    return answer_keys(with_answers(texts, met, probes, extend, PACKET_SCHEMA), windows, None)
 
 
 def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -124,25 +120,23 @@ def _removed(documents: DataFrame, carry: tuple[str, ...], name: str, finish) ->
     texts = keyed_texts(documents, more=own).where("doc_id IS NOT NULL")
     windows = KeyLayout(buckets_for(texts), 8)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                totals, removed, kept = [], [], []
-                for text, codes in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column("codes").to_pylist()):
-                    words = text.split()
-                    totals.append(len(words))
-                    if codes:
-                        around = windows.code(rolling_hashes(word_hashes(words), WINDOW_WORDS))
-                        gone = covered(np.isin(around, joined(codes, np.uint64)), WINDOW_WORDS, len(words))
-                        words = [word for word, out in zip(words, gone.tolist()) if not out]
-                    removed.append(totals[-1] - len(words))
-                    kept.append(finish(text, words, removed[-1] > 0))
-                columns = [part.column(0), *part.columns[2:-1], pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string())], names=names)
+    def remove(part: pa.RecordBatch, codes: list[np.ndarray]) -> pa.RecordBatch:
+        totals, removed, kept = [], [], []
+        for text, repeated in zip(part.column(1).cast(pa.binary()).to_pylist(), codes):
+            words = text.split()
+            totals.append(len(words))
+            if len(repeated):
+                around = windows.code(rolling_hashes(word_hashes(words), WINDOW_WORDS))
+                gone = covered(np.isin(around, repeated), WINDOW_WORDS, len(words))
+                words = [word for word, out in zip(words, gone.tolist()) if not out]
+            removed.append(totals[-1] - len(words))
+            kept.append(finish(text, words, removed[-1] > 0))
+        columns = [part.column(0), *part.columns[2:], pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string())], names=names)
 
     carried = {field.name: field.dataType.simpleString() for field in texts.schema.fields[2:]}
     columns = {"doc_id": "bigint", **carried, "n_words": "bigint", "n_removed": "bigint", name: "string"}
     names = list(columns)
-    found = texts.join(repeated_windows(texts), "doc_id", "left")
-    result = found.mapInArrow(run, ", ".join(" ".join(column) for column in columns.items()))
+    schema = ", ".join(" ".join(column) for column in columns.items())
+    result = with_answers(texts, repeated_windows(texts, windows), windows, remove, schema)
     return result.withColumnsRenamed(dict(zip(carried, carry)))

@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 from parbook.llm.block_dedup import rolling_hashes, word_hashes
 from parbook.llm.components import connected_components
 from parbook.llm.shared_keys import (
-    COUNT_BIT,
+    COUNT_BYTES,
     PACKET_SCHEMA,
     KeyLayout,
     answer_keys,
     buckets_for,
-    gather,
-    joined,
     slices,
+    with_answers,
 )
 from parbook.llm.texts import keyed_texts
 
@@ -101,13 +100,14 @@ _PROFILE = "doc_id bigint, n_shingles bigint, content binary, rarest binary, cou
 
 def _profiles(layout: KeyLayout):
     """Size of every document, and what a search needs of those that may have a link."""
-    low = (np.uint64(1) << COUNT_BIT) - np.uint64(1)
+    # The number of documents that have a key stands between the key and its bucket.
+    counts = np.uint64((1 << 8 * COUNT_BYTES) - 1) << np.uint64(8 * layout.width)
+    low = ~counts
 
-    def profile(text: bytes, codes: list[bytes] | None) -> tuple:
+    def profile(text: bytes, answers: np.ndarray) -> tuple:
         own = shingles(text)
-        if not codes:
+        if not len(answers):
             return len(own), None, None, None, None
-        answers = joined(codes, np.uint64)
         answers = answers[np.argsort(answers & low)]
         own_codes = layout.code(own)
         at = np.minimum(np.searchsorted(answers & low, own_codes), len(answers) - 1)
@@ -116,7 +116,7 @@ def _profiles(layout: KeyLayout):
         spare = int(shared.sum()) - needed + 1
         if spare < 1:
             return len(own), None, None, None, None
-        rank = np.lexsort((own[shared], answers[at][shared]))  # rarest first, as the count is on top
+        rank = np.lexsort((own[shared], answers[at][shared] & counts))  # rarest first
         return (
             len(own),
             xxhash.xxh3_128_digest(own.tobytes()),
@@ -125,15 +125,12 @@ def _profiles(layout: KeyLayout):
             own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :VERIFIED_BYTES].tobytes(),
         )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                rows = map(profile, part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist())
-                sizes, *columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
-                    names=["doc_id", "n_shingles", "content", "rarest", "counts", "shingles"],
-                )
+    def run(part: pa.RecordBatch, codes: list[np.ndarray]) -> pa.RecordBatch:
+        sizes, *columns = zip(*map(profile, part.column(1).cast(pa.binary()).to_pylist(), codes))
+        return pa.RecordBatch.from_arrays(
+            [part.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+            names=["doc_id", "n_shingles", "content", "rarest", "counts", "shingles"],
+        )
 
     return run
 
@@ -243,8 +240,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = keyed_texts(documents).where("doc_id IS NOT NULL")
     buckets = buckets_for(texts)
     layout = KeyLayout(buckets, 3)
-    shared = gather(answer_keys(texts.mapInArrow(_share_packets(layout), PACKET_SCHEMA), layout, _several, counted=True))
-    profiles = texts.join(shared, "doc_id", "left").mapInArrow(_profiles(layout), _PROFILE).checkpoint()
+    shared = answer_keys(texts.mapInArrow(_share_packets(layout), PACKET_SCHEMA), layout, _several, counted=True)
+    profiles = with_answers(texts, shared, layout, _profiles(layout), _PROFILE, counted=True).checkpoint()
 
     likely = profiles.where("content IS NOT NULL")
     classes = likely.groupBy("content").agg(F.min("doc_id").alias("class_id"))

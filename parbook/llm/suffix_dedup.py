@@ -20,7 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parbook.llm.shared_keys import PACKET_SCHEMA, KeyLayout, answer_keys, buckets_for, gather, joined, slices
+from parbook.llm.shared_keys import (
+    PACKET_SCHEMA,
+    KeyLayout,
+    answer_keys,
+    buckets_for,
+    joined,
+    packets,
+    part_of,
+    slices,
+    with_answers,
+)
 from parbook.llm.suffix_arrays import common_prefixes, suffix_array
 from parbook.llm.texts import keyed_texts
 
@@ -86,30 +96,29 @@ _CONTEXTS = "bucket int, anchor bigint, context binary, docs binary, starts bina
 def _contexts(layout: KeyLayout):
     """Distinct contexts of repeated anchors, each with the documents and places that have it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                found: dict[tuple[int, bytes], tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
-                rows = zip(*(part.column(i).to_pylist() for i in (0, 2)), part.column(1).cast(pa.binary()).to_pylist())
-                for doc, codes, text in rows:
-                    hashes, places = anchors(text)
-                    again = np.isin(layout.code(hashes), joined(codes, np.uint64))
-                    for anchor, place in zip(hashes[again].view(np.int64).tolist(), places[again].tolist()):
-                        start = max(0, place + ANCHOR_BYTES - RUN_BYTES)
-                        docs, starts = found[anchor, text[start : place + RUN_BYTES]]
-                        docs.append(doc)
-                        starts.append(start)
-                keys = np.array([anchor for anchor, _ in found], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(layout.bucket(keys.view(np.uint64)), pa.int32()),
-                        pa.array(keys, pa.int64()),
-                        pa.array([context for _, context in found], pa.binary()),
-                        pa.array([np.array(docs, np.int64).tobytes() for docs, _ in found.values()], pa.binary()),
-                        pa.array([np.array(starts, np.int64).tobytes() for _, starts in found.values()], pa.binary()),
-                    ],
-                    names=["bucket", "anchor", "context", "docs", "starts"],
-                )
+    def run(part: pa.RecordBatch, codes: list[np.ndarray]) -> pa.RecordBatch:
+        found: dict[tuple[int, bytes], tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+        for doc, repeated, text in zip(part.column(0).to_pylist(), codes, part.column(1).cast(pa.binary()).to_pylist()):
+            if not len(repeated):
+                continue
+            hashes, places = anchors(text)
+            again = np.isin(layout.code(hashes), repeated)
+            for anchor, place in zip(hashes[again].view(np.int64).tolist(), places[again].tolist()):
+                start = max(0, place + ANCHOR_BYTES - RUN_BYTES)
+                docs, starts = found[anchor, text[start : place + RUN_BYTES]]
+                docs.append(doc)
+                starts.append(start)
+        keys = np.array([anchor for anchor, _ in found], np.int64)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(layout.bucket(keys.view(np.uint64)), pa.int32()),
+                pa.array(keys, pa.int64()),
+                pa.array([context for _, context in found], pa.binary()),
+                pa.array([np.array(docs, np.int64).tobytes() for docs, _ in found.values()], pa.binary()),
+                pa.array([np.array(starts, np.int64).tobytes() for _, starts in found.values()], pa.binary()),
+            ],
+            names=["bucket", "anchor", "context", "docs", "starts"],
+        )
 
     return run
 
@@ -218,7 +227,7 @@ def find_repeats(
     return known[begin >> 40], begin & ((1 << 40) - 1), end & ((1 << 40) - 1)
 
 
-def _repeats_of_bucket(table: pa.Table) -> pa.Table:
+def _repeats_of_bucket(table: pa.Table, parts: int) -> pa.Table:
     merged: dict[tuple[int, bytes], tuple[list[bytes], list[bytes]]] = defaultdict(lambda: ([], []))
     for anchor, context, docs, starts in zip(*(table.column(n).to_pylist() for n in ("anchor", "context", "docs", "starts"))):
         pieces = merged[anchor, context]
@@ -231,25 +240,24 @@ def _repeats_of_bucket(table: pa.Table) -> pa.Table:
         [joined(merged[key][0], np.int64) for key in keys],
         [joined(merged[key][1], np.int64) for key in keys],
     )
-    order = np.argsort(docs, kind="stable")
-    docs, spans = docs[order], np.stack([begin[order], end[order]], axis=1)
-    ids, first = np.unique(docs, return_index=True)
-    return pa.table(
-        {
-            "doc_id": pa.array(ids, pa.int64()),
-            "spans": pa.array([part.tobytes() for part in np.split(spans, first[1:])] if len(ids) else [], pa.binary()),
-        }
+    # A span is sent as a key: 40 bits for its start and 24 for its length.
+    spans = begin.astype(np.uint64) | (end - begin).astype(np.uint64) << np.uint64(40)
+    part = part_of(docs, parts)
+    order = np.lexsort((docs, part))
+    rows = packets("part", part[order], docs[order], spans[order], 8)
+    return pa.Table.from_batches([rows]).append_column("bucket", pa.array([0] * rows.num_rows, pa.int32()))
+
+
+def repeated_spans(texts: DataFrame, parts: int) -> DataFrame:
+    """Answers with the stretches to remove of each document: start in 40 bits, length above them."""
+    layout = KeyLayout(parts, 5)
+    again = answer_keys(texts.mapInArrow(_pack_anchors(layout), PACKET_SCHEMA), layout, occurs_again)
+    contexts = with_answers(texts, again, layout, _contexts(layout), _CONTEXTS)
+    return contexts.groupBy("bucket").applyInArrow(
+        lambda table: _repeats_of_bucket(table, parts), "part int, docs binary, counts binary, keys binary, bucket int"
     )
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id, spans``: start and end in bytes of stretches to remove, as binary int64 pairs that may overlap."""
-    layout = KeyLayout(buckets_for(documents), 5)
-    again = gather(answer_keys(documents.mapInArrow(_pack_anchors(layout), PACKET_SCHEMA), layout, occurs_again))
-    contexts = documents.join(again, "doc_id").mapInArrow(_contexts(layout), _CONTEXTS)
-    return gather(contexts.groupBy("bucket").applyInArrow(_repeats_of_bucket, "doc_id bigint, spans binary"), "spans")
-
-
 def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     """Remove every byte in a run of 100 bytes that also starts earlier in the corpus.
 
@@ -271,25 +279,24 @@ def _removed(documents: DataFrame, column: str, finish) -> DataFrame:
     texts = keyed_texts(documents).where("doc_id IS NOT NULL")
     name, kind = column.split()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                rows = []
-                for text, pieces in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()):
-                    size, removed, runs = len(text), 0, 0
-                    if pieces:
-                        spans = joined(pieces, np.int64).reshape(-1, 2)
-                        depth = np.bincount(spans[:, 0], minlength=size + 1) - np.bincount(spans[:, 1], minlength=size + 1)
-                        gone = np.cumsum(depth)[:-1] > 0
-                        removed = int(gone.sum())
-                        runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                        text = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                    rows.append((size, removed, runs, finish(text)))
-                sizes, removed, runs, kept = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, getattr(pa, kind)())],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", name],
-                )
-
-    found = texts.join(repeated_spans(texts), "doc_id", "left")
-    return found.mapInArrow(run, f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, {column}")
+    def remove(part: pa.RecordBatch, codes: list[np.ndarray]) -> pa.RecordBatch:
+        rows = []
+        for text, spans in zip(part.column(1).cast(pa.binary()).to_pylist(), codes):
+            size, removed, runs = len(text), 0, 0
+            if len(spans):
+                begin = (spans & np.uint64((1 << 40) - 1)).astype(np.int64)
+                end = begin + (spans >> np.uint64(40)).astype(np.int64)
+                gone = np.cumsum(np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:-1] > 0
+                removed = int(gone.sum())
+                runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+                text = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            rows.append((size, removed, runs, finish(text)))
+        sizes, removed, runs, kept = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [part.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, getattr(pa, kind)())],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", name],
+        )
+
+    parts = buckets_for(texts)
+    schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, {column}"
+    return with_answers(texts, repeated_spans(texts, parts), KeyLayout(parts, 8), remove, schema)
