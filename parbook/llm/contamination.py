@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from parbook.llm.suffix_arrays import suffix_array
 from parbook.llm.texts import keyed_texts
-from parbook.session import ship_package
+from parbook.session import shared_dir, ship_package
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one in so many of its words is in a test phrase.
@@ -234,6 +234,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, block_words:
     an id is searched but not listed; repeated rows are searched each.
     """
     ship_package(documents.sparkSession)
+    shared_dir(documents.sparkSession)
     rows = keyed_texts(documents).withColumn("found", F.lit(None).cast(_FOUND))
     blocks = phrase_blocks(benchmark, block_words)
     block = next(blocks, Phrases())

@@ -1,7 +1,7 @@
 """Repeats of 100 bytes or more, within and across documents, by suffix arrays.
 
 The text of a whole corpus does not fit one suffix array, and most of it occurs once. So
-each run of 100 bytes first names an anchor, the 16 bytes in it with the smallest hash;
+each run of 100 bytes first names an anchor, the 32 bytes in it with the smallest hash;
 equal runs name equal anchors. Only anchors that occur again are kept, each with all bytes
 that a run around it can reach, and shards are formed by anchor, so equal runs always meet.
 
@@ -35,7 +35,7 @@ from parbook.llm.suffix_arrays import common_prefixes, suffix_array
 from parbook.llm.texts import keyed_texts
 
 RUN_BYTES = 100
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 32  # a multiple of 8; shorter ones would meet by chance in common phrases
 SHARD_BYTES = 1 << 19
 
 
@@ -56,10 +56,10 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     eights = np.empty(len(text) - 7, np.uint64)
     for shift in range(8):
         eights[shift::8] = np.frombuffer(text, "<u8", (len(text) - shift) // 8, shift)
-    hashes = eights[:count] * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= hashes >> np.uint64(32)
-    hashes = (hashes + eights[8 : 8 + count]) * np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
+    hashes = np.zeros(count, np.uint64)
+    for shift in range(0, ANCHOR_BYTES, 8):
+        hashes = (hashes + eights[shift : shift + count]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
     width = RUN_BYTES - ANCHOR_BYTES + 1
     least = _sliding(hashes, width, np.minimum)
     # A place is an anchor if the least hash of some run around it is its own.
