@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO calendar date, optionally followed by a time part after a space or 'T'.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T].*)?\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}([.]\d+)?)?( ?(Z|[+-]\d{2}:?\d{2}))?)?\z"
 # Month/day/year with one- or two-digit month and day and a four-digit year.
 US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 

@@ -195,7 +195,7 @@ def monthly_collections(schedules: DataFrame, payments: DataFrame) -> DataFrame:
 SCHEDULE_ROWS_SQL = r"""
 sched AS (
     SELECT loan_id, schedule_id,
-        CASE WHEN regexp_matches(expected_payment_date, '^\d{4}-\d{2}-\d{2}([ T].*)?$')
+        CASE WHEN regexp_matches(expected_payment_date, '^\d{4}-\d{2}-\d{2}([ T]\d\d:\d\d(:\d\d([.]\d+)?)?( ?(Z|[+-]\d\d:?\d\d))?)?$')
              THEN try_cast(substr(expected_payment_date, 1, 10) AS DATE) END AS scheduled_date,
         CAST(round(CAST(expected_payment_amount AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS scheduled_amount
     FROM payment_schedules

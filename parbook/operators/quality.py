@@ -108,9 +108,10 @@ def validate_loan_book(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, key in PRIMARY_KEYS.items():
-        dup = duplicate_key_values(tables[name], key)
+        # Only the key is read: how far the rows of a key differ does not matter here.
+        counted = tables[name].where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
         parts.append(
-            dup.agg(F.sum("occurrences").alias("n")).select(
+            counted.where("occurrences > 1").agg(F.sum("occurrences").alias("n")).select(
                 F.lit("duplicate_key").alias("check"),
                 F.lit(name).alias("table_name"),
                 F.lit(key).alias("column_name"),
@@ -242,7 +243,7 @@ FROM {c} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc}
     ]
 )
 
-_ISO = r"regexp_matches({c}, '^\d{4}-\d{2}-\d{2}([ T].*)?$') AND try_cast(substr({c}, 1, 10) AS DATE) IS NOT NULL"
+_ISO = r"regexp_matches({c}, '^\d{4}-\d{2}-\d{2}([ T]\d\d:\d\d(:\d\d([.]\d+)?)?( ?(Z|[+-]\d\d:?\d\d))?)?$') AND try_cast(substr({c}, 1, 10) AS DATE) IS NOT NULL"
 _US = r"regexp_matches({c}, '^\d{1,2}/\d{1,2}/\d{4}$') AND try_strptime({c}, '%m/%d/%Y') IS NOT NULL"
 
 INVALID_DUE_DATES_SQL = (

@@ -360,7 +360,7 @@ SELECT l.borrower_id, l.loan_id, l.date_of_release, l.term, l.interest_rate, l.l
 FROM loans l LEFT JOIN borrowers b ON b.borrower_id = l.borrower_id"""
 
 LOAN_DATE_SQL = r"""coalesce(
-    CASE WHEN regexp_matches({c}, '^\d{4}-\d{2}-\d{2}([ T].*)?$') THEN try_cast(substr({c}, 1, 10) AS DATE) END,
+    CASE WHEN regexp_matches({c}, '^\d{4}-\d{2}-\d{2}([ T]\d\d:\d\d(:\d\d([.]\d+)?)?( ?(Z|[+-]\d\d:?\d\d))?)?$') THEN try_cast(substr({c}, 1, 10) AS DATE) END,
     CASE WHEN regexp_matches({c}, '^\d{1,2}/\d{1,2}/\d{4}$') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END)"""
 
 REPORT_CTE = (

@@ -52,9 +52,16 @@ def read_report_export(spark: SparkSession, out_dir: str, schema: StructType) ->
 
 
 def write_loan_report(report: DataFrame, out_dir: str) -> DataFrame:
-    """Write the whole report as CSV with a header row and no index column; return it read back."""
-    write_csv(report, out_dir)
-    return read_csv_export(report.sparkSession, out_dir, report.schema)
+    """Write the whole report as CSV with a header row and no index column; return its rows.
+
+    The report is computed once into Parquet files beside the CSV, from which both the CSV
+    and the returned rows come, so text with line breaks comes back unchanged.
+    """
+    rows = f"{out_dir.rstrip('/')}_rows"
+    report.write.mode("overwrite").parquet(rows)
+    stored = report.sparkSession.read.schema(report.schema).parquet(rows)
+    write_csv(stored, out_dir)
+    return stored
 
 
 def export_report_workbooks(report: DataFrame, out_dir: str, rows_per_file: int = 200_000) -> DataFrame:

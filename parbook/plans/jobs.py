@@ -263,14 +263,18 @@ def replace_rates_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def refresh_rates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed responses into a copy of the stored rates table until all are consumed."""
-    work = new_work_dir(spark, "rates-stream")
+def refresh_rates_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the landed responses into a copy of the stored rates table until all are consumed.
+
+    The table and the stream's checkpoint are kept in ``work_dir``. A later run with the same
+    folder takes up only what has landed since; without one, each run starts over in a new folder.
+    """
+    work = work_dir or new_work_dir(spark, "rates-stream")
     configure(spark)
     return rates_stream.refresh_rates_stream(
         spark,
-        landing=tables_dir,
-        glob="rate_payloads.parquet",
+        # The pattern finds the table whether it is one file or a folder of part files.
+        landing=os.path.join(tables_dir, "rate_payloads.parquet*"),
         table_path=os.path.join(work, "rates"),
         checkpoint=os.path.join(work, "checkpoint"),
         stored=read_table(spark, tables_dir, "rates"),

@@ -6,6 +6,7 @@ import glob
 import os
 
 from parbook.plans import export
+from parbook.sources import landed
 from parbook.sources.workbooks import decode_workbook
 
 
@@ -41,3 +42,12 @@ def test_workbook_export_per_state(spark, workdir):
         path = r["path"].replace("file:", "", 1)
         rows = decode_workbook(open(path, "rb").read())
         assert rows[0] == ["loan_id", "state", "city"] and len(rows) - 1 == r["rows_written"]
+
+
+def test_text_with_line_breaks_stays_one_row(spark, workdir):
+    # Cities made up for this test.
+    rows = [(1, "two\nlines"), (2, 'a "quoted"\\ name'), (3, "plain"), (4, "")]
+    report = spark.createDataFrame(rows, "loan_id int, city string")
+    kept = export.write_loan_report(report, f"{workdir}/report")
+    assert sorted(map(tuple, kept.collect())) == rows
+    assert sorted(map(tuple, landed.read_csv_export(spark, f"{workdir}/report", report.schema).collect())) == rows

@@ -129,3 +129,10 @@ def test_before_as_of_and_days_between(spark):
     )
     got = [tuple(r) for r in df.select(before_as_of("d", as_of), days_between("d", "s")).collect()]
     assert got == [(True, 124), (False, None), (None, None)]
+
+
+def test_only_a_time_may_follow_an_iso_date(spark):
+    texts = ["2023-01-01 junk", "2023-01-01 00:00:00", "2023-01-01T00:00:00", "2023-01-01T07:30Z", "2023-01-01 "]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string")
+    got = [row[0] is not None for row in df.orderBy("i").select(iso_date("text")).collect()]
+    assert got == [False, True, True, True, False]

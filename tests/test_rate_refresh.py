@@ -13,10 +13,11 @@ import os
 import pytest
 
 from parbook.operators import rates
-from parbook.plans import rate_store
+from parbook.plans import jobs, rate_store
 from parbook.schemas import RATES_SCHEMA
 from parbook.sources.rate_payloads import PAYLOAD_SCHEMA
 from parbook.streaming import rates_stream
+from tests.conftest import tables
 
 UTC = dt.timezone.utc
 
@@ -183,3 +184,13 @@ def test_drop_day_without_rows_changes_nothing(spark, workdir):
     rate_store.create_rates_table(stored, table)
     out = rate_store.drop_rates_day(spark, table, dt.date(2022, 6, 12))
     assert sorted(r["USD_to_currency_rate"] for r in out.collect()) == [1.0, 3.0]
+
+
+def test_stream_job_reads_folders_of_files_and_resumes(spark, workdir):
+    for name in ("rates", "rate_payloads"):
+        table = spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{workdir}/tables/{name}.parquet")
+    want = sorted(map(str, jobs.refresh_rates_batch(spark, f"{workdir}/tables").collect()))
+    for _ in range(2):
+        got = jobs.refresh_rates_stream(spark, f"{workdir}/tables", work_dir=f"{workdir}/kept")
+        assert sorted(map(str, got.collect())) == want
