@@ -37,7 +37,9 @@ from parbook.llm.texts import keyed_texts
 SHINGLE_WORDS = 5
 # Links need 100 * shared >= 75 * all shingles of both documents.
 SHARED, OF_ALL = 75, 100
-GROUPS = 32
+# Copies of one text that differ in some words each are just not linked. So many groups keep
+# their other shingles apart, and the bound close to what they really share.
+GROUPS = 256
 FANOUT = 16
 # Bytes kept of each shingle's hash to verify a pair.
 VERIFIED_BYTES = 6
@@ -54,6 +56,23 @@ def least_overlap(sizes) -> np.ndarray:
     return -(-SHARED * np.asarray(sizes) // (SHARED + OF_ALL))
 
 
+def pack_counts(hashes: np.ndarray) -> bytes:
+    """Number of shingles in each group, in the fewest bytes that hold the largest."""
+    counts = np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def unpack_counts(packed: list[bytes]) -> np.ndarray:
+    """One row of group counts per document."""
+    rows = [np.frombuffer(row, f"u{len(row) // GROUPS}") for row in packed]
+    return np.stack(rows)
+
+
+def possible_overlap(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Shingles that two documents share at most, by their group counts."""
+    return np.minimum(one, other).sum(axis=1, dtype=np.uint32)
+
+
 class CountTree:
     """An R-tree over group counts; a node keeps the largest counts and the smallest size below it."""
 
@@ -70,8 +89,7 @@ class CountTree:
         nodes = np.zeros(1, np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
             most, sizes = self.levels[depth]
-            bound = np.minimum(most[nodes], counts).sum(axis=1)
-            nodes = nodes[bound >= least_overlap(sizes[nodes] + size)]
+            nodes = nodes[possible_overlap(most[nodes], counts) >= least_overlap(sizes[nodes] + size)]
             if depth:
                 children = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = children[children < len(self.levels[depth - 1][1])]
@@ -121,7 +139,7 @@ def _profiles(layout: KeyLayout):
             len(own),
             xxhash.xxh3_128_digest(own.tobytes()),
             own[shared][rank[:spare]].tobytes(),
-            np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes(),
+            pack_counts(own),
             own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :VERIFIED_BYTES].tobytes(),
         )
 
@@ -167,7 +185,7 @@ def _holders(table: pa.Table) -> tuple[np.ndarray, ...]:
     order = np.lexsort((doc[row], keys))
     row, keys = row[order], keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<i4").reshape(-1, GROUPS)
+    counts = unpack_counts(table.column("counts").to_pylist())
     return doc, label, size, counts, row, starts
 
 
@@ -177,7 +195,7 @@ def _first_holder(table: pa.Table) -> pa.Table:
     first = row[np.repeat(starts, np.diff(starts, append=len(row)))]
     pairs = np.unique(np.stack([row, first], axis=1)[row != first], axis=0)
     a, b = pairs[:, 0], pairs[:, 1]
-    likely = np.minimum(counts[a], counts[b]).sum(axis=1) >= least_overlap(size[a] + size[b])
+    likely = possible_overlap(counts[a], counts[b]) >= least_overlap(size[a] + size[b])
     return pa.table({"a": doc[a[likely]], "b": doc[b[likely]]})
 
 
@@ -187,17 +205,19 @@ def _tree_search(table: pa.Table) -> pa.Table:
     found, done = [], set()
     for start, end in zip(starts, [*starts[1:], len(row)]):
         members = row[start:end]
-        if len(members) < 2 or (label[members] == label[members[0]]).all():
+        labels, which, sizes = np.unique(label[members], return_inverse=True, return_counts=True)
+        if len(labels) < 2:
             continue
         same_members = members.tobytes()
         if same_members in done:
             continue
         done.add(same_members)
         tree = CountTree(counts[members], size[members])
-        for member in members:
+        # Those of the largest connected group are found by all others.
+        for member in members[which != sizes.argmax()]:
             near = members[tree.search(counts[member], size[member])]
-            near = near[(doc[near] < doc[member]) & (label[near] != label[member])]
-            found.append(np.stack([np.full(len(near), member), near], axis=1))
+            near = near[label[near] != label[member]]
+            found.append(np.stack([np.maximum(near, member), np.minimum(near, member)], axis=1))
     pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
     return pa.table({"a": doc[pairs[:, 0]], "b": doc[pairs[:, 1]]})
 
