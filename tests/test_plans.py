@@ -45,17 +45,14 @@ def test_scan_reads_only_needed_columns(spark):
     assert read and all("payment_id" not in line for line in read)
 
 
-def test_no_window_runs_over_a_whole_loan(spark):
-    # Per-loan windows run only over day-level rows or bounded (loan, day) groups;
-    # the only row-level window is partitioned by (loan, day).
+def test_no_window_runs_over_single_rows_of_a_loan(spark):
+    # Windows see one row per loan, day and slice of the sorted table; rows are numbered by their place.
     plan = _plan(jobs.payment_sequence(spark, tables("sf0.001")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    row_level = [w for w in windows if "row_number()" in w]
-    assert row_level and all("_seq_day" in w for w in row_level)
+    assert windows and all("_place" not in w for w in windows)
+    assert "row_number()" not in plan
 
 
-def test_numbering_without_hot_days_scans_each_table_at_most_twice(spark):
-    # Once for the rows, once for the per-(loan, day) totals; no hot-day branch.
+def test_numbering_does_not_read_the_table_again(spark):
     plan = _plan(jobs.payment_sequence(spark, tables("sf0.001")))
-    assert plan.count("FileScan") <= 2
-    assert "BroadcastNestedLoopJoin" not in plan and "LeftAnti" not in plan
+    assert "FileScan" not in plan

@@ -2,7 +2,8 @@
 
 Ledgers are generated at random (made up for the test), with NULL and repeated
 loans, unreadable dates, repeated rows and NULL amounts, and read through several
-partitionings: the result must not depend on how the input is split.
+partitionings: the result must not depend on how the input is split. Sorted slices are
+kept as small as they come, so that even these few rows are numbered in several tasks.
 """
 
 from __future__ import annotations
@@ -12,10 +13,22 @@ import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from parbook.operators import ledger
+from parbook.operators.sequence import keyed_by_day, sorted_slices
+
+
+@pytest.fixture(autouse=True, scope="module")
+def small_slices(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
 
 DATES = ["2022-01-10", "2022-01-10 00:00:00", "2022-02-10T00:00:00", "2022-02-10", "2022-03-01",
          "2023-02-30", "6/1/2023", "", None]
@@ -65,13 +78,12 @@ def brute_force(rows):
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(row, min_size=1, max_size=30), parts=st.integers(1, 5), hot_rows=st.sampled_from([0, 2, 1000]))
-def test_instalment_sequence_matches_definition(spark, rows, parts, hot_rows):
-    # hot_rows 0 numbers every (loan, day) by collapsing copies, 1000 none, 2 a mix.
+@given(rows=st.lists(row, min_size=1, max_size=30), parts=st.integers(1, 5))
+def test_instalment_sequence_matches_definition(spark, rows, parts):
     df = spark.createDataFrame(
         rows, "loan_id string, schedule_id string, expected_payment_date string, expected_payment_amount double"
     ).repartition(parts)
-    got = Counter(tuple(r) for r in ledger.instalment_sequence(df, hot_rows=hot_rows).collect())
+    got = Counter(tuple(r) for r in ledger.instalment_sequence(df).collect())
     assert got == brute_force(rows)
 
 
@@ -80,7 +92,7 @@ def test_many_copies_of_one_row_are_numbered_one_by_one(spark):
     copies = 5000
     rows = [("L1", "P1", "3/1/2022", 10.0)] * copies + [("L1", "P0", "3/1/2022", 1.0), ("L1", "P2", "2/1/2022", 5.0)]
     df = spark.createDataFrame(rows, "loan_id string, payment_id string, date_paid string, amount_paid double")
-    out = ledger.payment_sequence(df, with_previous_date=True, hot_rows=100).collect()
+    out = ledger.payment_sequence(df, with_previous_date=True).collect()
     assert sorted(r["payment_num"] for r in out) == list(range(1, copies + 3))
     assert all(r["payment_num"] + r["row_num"] == copies + 3 for r in out)
     first = [r for r in out if r["payment_num"] == 1][0]
@@ -91,6 +103,20 @@ def test_many_copies_of_one_row_are_numbered_one_by_one(spark):
     assert all(r["prev_payment_date"] == dt.date(2022, 3, 1) for r in out if r["payment_num"] > 2)
 
 
+def test_undated_payments_of_one_loan_are_numbered_in_several_tasks(spark):
+    # 4,000 distinct undated payments and as many copies of one more, made up for the test.
+    rows = [("L1", f"P{i:05}", None, 1.0) for i in range(4000)] + [("L1", "Q", None, 1.0)] * 4000 + [("L1", "A", "1/5/2022", 2.0)]
+    df = spark.createDataFrame(rows, "loan_id string, payment_id string, date_paid string, amount_paid double").repartition(4)
+    slices = sorted_slices(keyed_by_day(ledger.payment_rows(df), "loan_id", "date_paid"), ["payment_id", "amount_paid"])
+    sizes = [r["count"] for r in slices.groupBy("_slice").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 3000
+    out = sorted(ledger.payment_sequence(df).collect(), key=lambda r: r["payment_num"])
+    assert [r["payment_id"] for r in out] == [f"P{i:05}" for i in range(4000)] + ["Q"] * 4000 + ["A"]
+    assert [r["payment_num"] for r in out] == list(range(1, 8002))
+    assert {r["running_total_paid"] for r in out[:-1]} == {Decimal("8000.00")}
+    assert out[-1]["running_total_paid"] == Decimal("8002.00")
+
+
 PAY_DATES = ["1/5/2022", "01/05/2022", "2/1/2022", "2/30/2022", "2022-02-01", "", None]
 pay_row = st.tuples(
     st.sampled_from(["A", "B", None]),
@@ -111,10 +137,10 @@ def _us(text):
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(pay_row, min_size=1, max_size=25), hot_rows=st.sampled_from([0, 1000]))
-def test_previous_payment_date_is_the_date_of_the_row_before(spark, rows, hot_rows):
+@given(rows=st.lists(pay_row, min_size=1, max_size=25))
+def test_previous_payment_date_is_the_date_of_the_row_before(spark, rows):
     df = spark.createDataFrame(rows, "loan_id string, payment_id string, date_paid string, amount_paid double")
-    out = ledger.payment_sequence(df, with_previous_date=True, hot_rows=hot_rows).collect()
+    out = ledger.payment_sequence(df, with_previous_date=True).collect()
     dates = {}
     for r in out:
         dates[(r["loan_id"], r["payment_num"])] = r["date_paid"]

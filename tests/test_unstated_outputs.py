@@ -97,6 +97,6 @@ def test_report_workbooks_hold_exactly_the_report_rows(spark, workdir):
 def test_sequences_through_the_hot_day_path_equal_reference_sql(spark, data):
     book = LoanBook.read(spark, tables(data))
     assert_matches_sql(
-        ledger.instalment_sequence(book.payment_schedules, hot_rows=0), ledger.INSTALMENT_SEQUENCE_SQL, tables(data)
+        ledger.instalment_sequence(book.payment_schedules), ledger.INSTALMENT_SEQUENCE_SQL, tables(data)
     )
-    assert_matches_sql(ledger.payment_sequence(book.loan_payments, hot_rows=1), ledger.PAYMENT_SEQUENCE_SQL, tables(data))
+    assert_matches_sql(ledger.payment_sequence(book.loan_payments), ledger.PAYMENT_SEQUENCE_SQL, tables(data))
