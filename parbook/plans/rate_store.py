@@ -6,17 +6,15 @@ days, it is a dynamic partition overwrite: only the days that received a newer
 snapshot are rewritten, an empty batch writes nothing, and a rerun with the same
 responses rewrites the same files with the same rows.
 
-Beside the table, ``<table>/_applied`` records per day the fetch time of the
-snapshot last written: one row per calendar day, rewritten whole after each
-refresh. The incremental refresh uses it so that a response that lands late
-never replaces a newer snapshot of its day. Spark ignores folders starting with
-'_' when it reads the table.
+Each row written by a refresh also carries ``applied``, the fetch time of its day's
+snapshot, so a day and the record of what was written for it change in one write. The
+refresh uses it so that a response that lands late never replaces a newer snapshot of
+its day, also after a run that was stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +31,8 @@ from parbook.operators.rates import (
 )
 from parbook.schemas import RATES_SCHEMA
 
-TABLE_SCHEMA = StructType([*RATES_SCHEMA.fields, StructField("rate_date", DateType())])
-APPLIED_SCHEMA = StructType(
-    [StructField("winner", TimestampType()), StructField("rate_date", DateType())]
-)
-
-
-def applied_path(table_path: str) -> str:
-    return os.path.join(table_path, "_applied")
+FILE_SCHEMA = StructType([*RATES_SCHEMA.fields, StructField("applied", TimestampType())])
+TABLE_SCHEMA = StructType([*FILE_SCHEMA.fields, StructField("rate_date", DateType())])
 
 
 def _write_days(df: DataFrame, path: str) -> None:
@@ -69,7 +61,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def create_rates_table(stored: DataFrame, table_path: str) -> None:
     """Lay out ``stored`` rates rows (five columns) as a day-partitioned table at a new path."""
-    _write_days(stored.select(*RATE_COLUMNS, utc_date("timestamp").alias("rate_date")), table_path)
+    _write_days(stored.select(*RATE_COLUMNS, F.lit(None).cast("timestamp").alias("applied"), utc_date("timestamp").alias("rate_date")), table_path)
 
 
 def read_rates_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -77,13 +69,6 @@ def read_rates_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*RATE_COLUMNS)
 
 
-def _read_applied(spark: SparkSession, table_path: str) -> DataFrame:
-    path = applied_path(table_path)
-    if path_exists(spark, path):
-        return spark.read.schema(APPLIED_SCHEMA).parquet(path)
-    return spark.createDataFrame([], APPLIED_SCHEMA)
-
-
 def apply_snapshots(
     spark: SparkSession,
     payloads: DataFrame,
@@ -100,39 +85,27 @@ def apply_snapshots(
     since they may include rows read from those same partitions.
     """
     candidates = candidate_rows(payloads, codes)
-    winners = day_winners(candidates)
-    applied = _read_applied(spark, table_path).withColumnRenamed("winner", "applied")
-    todo = winners.join(F.broadcast(applied), "rate_date", "left").where(
-        F.col("applied").isNull() | (F.col("winner") >= F.col("applied"))
-    )
-    # One row per calendar day: a bounded broadcast, and a cheap check that the
-    # batch changes anything at all (an empty or older batch writes nothing).
-    todo = F.broadcast(todo.checkpoint(eager=True))
+    # One row per calendar day: small enough to broadcast.
+    winners = day_winners(candidates).checkpoint()
+    first, last = winners.agg(F.min("rate_date"), F.max("rate_date")).first()
+    if first is None:
+        return
+    stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path).where(F.col("rate_date").between(first, last))
+    applied = stored.groupBy("rate_date").agg(F.max("applied").alias("applied"))
+    todo = winners.join(applied, "rate_date", "left").where("applied IS NULL OR winner >= applied")
+    todo = F.broadcast(todo.checkpoint())
     if todo.isEmpty():
         return
     fresh = candidates.join(
         todo,
         (utc_date(candidates["timestamp"]) == todo["rate_date"]) & (candidates["timestamp"] == todo["winner"]),
-        "inner",
-    ).select(*RATE_COLUMNS, "rate_date")
+    ).select(*RATE_COLUMNS, F.col("winner").alias("applied"), "rate_date")
     same_fetch = (
-        read_rates_table(spark, table_path)
-        .withColumn("rate_date", utc_date("timestamp"))
-        .join(todo.where(F.col("winner") == F.col("applied")), "rate_date", "inner")
-        .where(F.col("timestamp") == F.col("winner"))
-        .select(*RATE_COLUMNS, "rate_date")
-    )
-    rows = fresh.unionByName(same_fetch).distinct().checkpoint(eager=True)
-    _write_days(rows, table_path)
-    # The new record: last written snapshot per day, old days kept, changed days replaced.
-    record = (
-        applied.join(todo.select("rate_date"), "rate_date", "left_anti")
-        .select(F.col("applied").alias("winner"), "rate_date")
-        .unionByName(todo.select("winner", "rate_date"))
-        .coalesce(1)
-        .checkpoint(eager=True)
+        stored.join(todo.where("winner = applied").select("rate_date", "winner"), "rate_date")
+        .where("timestamp = winner")
+        .select(*RATE_COLUMNS, F.col("winner").alias("applied"), "rate_date")
     )
-    record.write.mode("overwrite").parquet(applied_path(table_path))
+    _write_days(fresh.unionByName(same_fetch).distinct().checkpoint(), table_path)
 
 
 def refresh_rates_table(
@@ -170,7 +143,7 @@ def drop_rates_day(spark: SparkSession, table_path: str, day: dt.date) -> DataFr
     name = f"parbook_rates_{uuid.uuid4().hex[:12]}"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
     nothing = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in RATES_SCHEMA.fields
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in FILE_SCHEMA.fields
     )
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (rate_date) LOCATION '{table_path}'")
     try:

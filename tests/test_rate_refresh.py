@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 
@@ -178,6 +179,19 @@ def test_batch_without_newer_snapshot_writes_nothing(spark, workdir):
     assert _table(rate_store.read_rates_table(spark, table)) == content
 
 
+def test_record_of_the_last_snapshot_lies_in_the_day_itself(spark, workdir):
+    # Whatever else of a table is lost, a day that was written still refuses an older response.
+    table, kept = os.path.join(workdir, "rates"), os.path.join(workdir, "kept")
+    rate_store.create_rates_table(spark.createDataFrame([], RATES_SCHEMA), table)
+    newer = [(_at(10, 23), _at(10, 23), [("NGN", 2.0)])]
+    older = [(_at(10, 12), _at(11, 1), [("NGN", 1.0), ("GHS", 4.0)])]
+    rate_store.apply_snapshots(spark, spark.createDataFrame(_payload_rows(newer), PAYLOAD_SCHEMA), table)
+    (day,) = [name for name in os.listdir(table) if name.startswith("rate_date=")]
+    shutil.copytree(os.path.join(table, day), os.path.join(kept, day))
+    rate_store.apply_snapshots(spark, spark.createDataFrame(_payload_rows(older), PAYLOAD_SCHEMA), kept)
+    assert [r["currency_to"] for r in rate_store.read_rates_table(spark, kept).collect()] == ["NGN"]
+
+
 def test_drop_day_without_rows_changes_nothing(spark, workdir):
     table = os.path.join(workdir, "rates")
     stored = spark.createDataFrame([(_at(10, 1), "USD", 1.0, 1.0, "NGN"), (None, "USD", 3.0, None, "NGN")], RATES_SCHEMA)
