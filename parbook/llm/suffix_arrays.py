@@ -8,24 +8,30 @@ import numpy as np
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in sorted order.
 
-    Groups of suffixes that still look alike are split by the rank of what follows, at a
-    distance that doubles; a suffix alone in its group is not touched again. Symbols are
-    integers, and every text in them must end in a symbol that occurs once.
+    Suffixes are sorted by as many symbols as fit one number. Groups that still look alike
+    are then split by the rank of what follows, at a distance that doubles; a suffix alone in
+    its group is not touched again. Symbols are integers from 0 up, and every text in them
+    must end in a symbol that occurs once.
     """
-    order = np.argsort(symbols, kind="stable")
+    keys, distance = symbols.astype(np.int64), 1
+    bits = int(symbols.max(initial=1)).bit_length()
+    while 2 * distance * bits < 64:
+        ahead = keys[distance:].copy()
+        keys <<= bits * distance
+        keys[: len(ahead)] |= ahead
+        distance *= 2
+    order = np.argsort(keys)
+    keys = keys[order]
     rank = np.empty(len(order), np.int64)
     rows = np.arange(len(order))
-    first = second = symbols[order]
-    distance = 1
     while len(rows):
-        fresh = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+        fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
         rank[order[rows]] = np.maximum.accumulate(np.where(fresh, rows, 0))
         rows = rows[~(fresh & np.append(fresh[1:], True))]
         places = order[rows]
-        first, second = rank[places], rank[np.minimum(places + distance, len(order) - 1)]
-        within = np.lexsort((second, first))
-        order[rows] = places[within]
-        first, second = first[within], second[within]
+        keys = rank[places] * len(order) + rank[np.minimum(places + distance, len(order) - 1)]
+        within = np.argsort(keys)
+        order[rows], keys = places[within], keys[within]
         distance *= 2
     return order
 

@@ -2,8 +2,8 @@
 
 The text of a whole corpus does not fit one suffix array, and most of it occurs once. So
 each run of 100 bytes first names an anchor, the 32 bytes in it with the smallest hash;
-equal runs name equal anchors. Only anchors that occur again are kept, each with all bytes
-that a run around it can reach, and shards are formed by anchor, so equal runs always meet.
+equal runs name equal anchors. Only anchors that occur again are kept, each with the text of
+the runs that name it, and shards are formed by anchor, so equal runs always meet.
 
 A shard sorts the suffixes of its distinct contexts; neighbours that share 100 bytes are
 the same run. Where one anchor has more contexts than a shard may hold, its shards are
@@ -39,19 +39,22 @@ ANCHOR_BYTES = 32  # a multiple of 8; shorter ones would meet by chance in commo
 SHARD_BYTES = 1 << 19
 
 
-def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
-    """Minimum or maximum of every ``width`` consecutive values, by doubling."""
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` consecutive values, by doubling."""
     size = 1
     while 2 * size <= width:
-        values = pick(values[:-size], values[size:])
+        values = np.minimum(values[:-size], values[size:])
         size *= 2
-    return pick(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
+    return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, place) of the anchors of all runs of a text; a text shorter than a run has none."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of the anchors of a text, with the stretch of the runs that name each.
+
+    A text shorter than a run has none.
+    """
     if len(text) < RUN_BYTES:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     count = len(text) - ANCHOR_BYTES + 1
     eights = np.empty(len(text) - 7, np.uint64)
     for shift in range(8):
@@ -60,12 +63,10 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     for shift in range(0, ANCHOR_BYTES, 8):
         hashes = (hashes + eights[shift : shift + count]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
-    width = RUN_BYTES - ANCHOR_BYTES + 1
-    least = _sliding(hashes, width, np.minimum)
-    # A place is an anchor if the least hash of some run around it is its own.
-    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    places = np.flatnonzero(_sliding(around, width, np.maximum) == hashes)
-    return hashes[places], places
+    least = _least(hashes, RUN_BYTES - ANCHOR_BYTES + 1)
+    # The next run names another anchor when a smaller hash comes in, or when this run starts with its own.
+    last = np.flatnonzero(np.append((least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1]), True))
+    return least[last], np.append(0, last[:-1] + 1), last + RUN_BYTES
 
 
 def _pack_anchors(layout: KeyLayout):
@@ -101,11 +102,10 @@ def _contexts(layout: KeyLayout):
         for doc, repeated, text in zip(part.column(0).to_pylist(), codes, part.column(1).cast(pa.binary()).to_pylist()):
             if not len(repeated):
                 continue
-            hashes, places = anchors(text)
+            hashes, begin, end = anchors(text)
             again = np.isin(layout.code(hashes), repeated)
-            for anchor, place in zip(hashes[again].view(np.int64).tolist(), places[again].tolist()):
-                start = max(0, place + ANCHOR_BYTES - RUN_BYTES)
-                docs, starts = found[anchor, text[start : place + RUN_BYTES]]
+            for anchor, start, stop in zip(hashes[again].view(np.int64).tolist(), begin[again].tolist(), end[again].tolist()):
+                docs, starts = found[anchor, text[start:stop]]
                 docs.append(doc)
                 starts.append(start)
         keys = np.array([anchor for anchor, _ in found], np.int64)
@@ -149,12 +149,11 @@ class Shard:
         rows = zip(self.owner[self.first_row].tolist(), self.offset[self.first_row].tolist())
         return np.array([self.contexts[c][o : o + RUN_BYTES] for c, o in rows], f"S{RUN_BYTES}")
 
-    def repeats(self) -> list[np.ndarray]:
-        """Per context, offsets of the runs that occur earlier."""
-        later = self.when > self.earliest[self.group]
-        owner, offset = self.owner[later], self.offset[later]
-        by_owner = np.argsort(owner, kind="stable")
-        return np.split(offset[by_owner], np.cumsum(np.bincount(owner, minlength=len(self.contexts)))[:-1])
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place of each series of runs that occur earlier and touch one another."""
+        later = np.sort(self.when[self.when > self.earliest[self.group]])
+        ends = np.flatnonzero(np.diff(later) > RUN_BYTES)
+        return later[np.append(0, ends + 1)[: len(later)]], later[np.append(ends, len(later) - 1)[: len(later)]]
 
 
 def merge_shards(shards: list[Shard]) -> None:
@@ -197,15 +196,13 @@ def find_repeats(
     ``contexts`` are distinct for each anchor, with the documents and starts that have them.
     """
     # One number orders places by document, then by start.
-    known = np.unique(np.concatenate(docs))
-    places = [np.searchsorted(known, d) * (1 << 40) + s for d, s in zip(docs, starts)]
-    firsts = np.array([p.min() for p in places])
+    counts = np.array(list(map(len, docs)))
+    known, document = np.unique(np.concatenate(docs), return_inverse=True)
+    places = document * (1 << 40) + np.concatenate(starts)
+    firsts = np.minimum.reduceat(places, np.cumsum(counts) - counts)
     lengths = np.array(list(map(len, contexts)))
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    for place, first, length in zip(places, firsts, lengths):
-        if len(place) > 1:  # a later copy of the whole context
-            later = place[place > first]
-            found.append((later, later + length))
+    later = places > np.repeat(firsts, counts)  # copies of a whole context
+    found = [(places[later], places[later] + np.repeat(lengths, counts)[later])]
     alone = np.concatenate([[True], anchor[1:] != anchor[:-1]]) & np.concatenate([anchor[1:] != anchor[:-1], [True]])
     several = np.flatnonzero(~alone)
     for ranges in _shards(anchor[several], lengths[several], limit) if len(several) else ():
@@ -213,16 +210,9 @@ def find_repeats(
         shards = [Shard([contexts[i] for i in part], firsts[part]) for part in members]
         if len(shards) > 1:
             merge_shards(shards)
-        for part, shard in zip(members, shards):
-            for i, offsets in zip(part, shard.repeats()):
-                if len(offsets):
-                    offsets.sort()
-                    gaps = np.flatnonzero(np.diff(offsets) > RUN_BYTES)
-                    begin = offsets[np.concatenate([[0], gaps + 1])]
-                    end = offsets[np.concatenate([gaps, [len(offsets) - 1]])] + RUN_BYTES
-                    found.append((firsts[i] + begin, firsts[i] + end))
-    if not found:
-        return (np.zeros(0, np.int64),) * 3
+        for shard in shards:
+            first, last = shard.repeats()
+            found.append((first, last + RUN_BYTES))
     begin, end = (np.concatenate(column) for column in zip(*found))
     return known[begin >> 40], begin & ((1 << 40) - 1), end & ((1 << 40) - 1)
 
@@ -240,8 +230,8 @@ def _repeats_of_bucket(table: pa.Table, parts: int) -> pa.Table:
         [joined(merged[key][0], np.int64) for key in keys],
         [joined(merged[key][1], np.int64) for key in keys],
     )
-    # A span is sent as a key: 40 bits for its start and 24 for its length.
-    spans = begin.astype(np.uint64) | (end - begin).astype(np.uint64) << np.uint64(40)
+    # A span is sent as a key: 32 bits each for its start and its length.
+    spans = begin.astype(np.uint64) | (end - begin).astype(np.uint64) << np.uint64(32)
     part = part_of(docs, parts)
     order = np.lexsort((docs, part))
     rows = packets("part", part[order], docs[order], spans[order], 8)
@@ -249,7 +239,7 @@ def _repeats_of_bucket(table: pa.Table, parts: int) -> pa.Table:
 
 
 def repeated_spans(texts: DataFrame, parts: int) -> DataFrame:
-    """Answers with the stretches to remove of each document: start in 40 bits, length above them."""
+    """Answers with the stretches to remove of each document: start in 32 bits, length above them."""
     layout = KeyLayout(parts, 5)
     again = answer_keys(texts.mapInArrow(_pack_anchors(layout), PACKET_SCHEMA), layout, occurs_again)
     contexts = with_answers(texts, again, layout, _contexts(layout), _CONTEXTS)
@@ -284,8 +274,8 @@ def _removed(documents: DataFrame, column: str, finish) -> DataFrame:
         for text, spans in zip(part.column(1).cast(pa.binary()).to_pylist(), codes):
             size, removed, runs = len(text), 0, 0
             if len(spans):
-                begin = (spans & np.uint64((1 << 40) - 1)).astype(np.int64)
-                end = begin + (spans >> np.uint64(40)).astype(np.int64)
+                begin = (spans & np.uint64((1 << 32) - 1)).astype(np.int64)
+                end = begin + (spans >> np.uint64(32)).astype(np.int64)
                 gone = np.cumsum(np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:-1] > 0
                 removed = int(gone.sum())
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
