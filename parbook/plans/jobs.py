@@ -128,6 +128,14 @@ def vintage_collections(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     return portfolio.vintage_collections(_report(spark, tables_dir, as_of))
 
 
+def par30_by_state(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return portfolio.par30_by_state(_report(spark, tables_dir, as_of), total_amount_paid(spark, tables_dir, as_of))
+
+
+def collections_by_weekday(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return portfolio.collections_by_weekday(instalment_risk(spark, tables_dir, as_of))
+
+
 def credit_score_band_risk(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     return portfolio.credit_score_band_risk(_report(spark, tables_dir, as_of))
 

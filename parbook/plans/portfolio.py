@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parbook.functions.money import MONEY_TOTAL
+from parbook.functions.money import MONEY_TOTAL, round_money
 from parbook.functions.text import credit_score
 from parbook.operators import ledger, risk
 from parbook.session import shared_dir
@@ -126,6 +126,53 @@ def vintage_collections(report: DataFrame) -> DataFrame:
     )
 
 
+def par30_by_state(report: DataFrame, total_paid: DataFrame) -> DataFrame:
+    """Per state, the amount at risk of loans over 30 days past due as a share of the amount outstanding.
+
+    Outstanding is the loan amount less all that ``total_paid`` has for the loan, at least 0;
+    loans without an amount are skipped. ``late_loans_unknown`` counts late loans whose amount
+    at risk is not known. The share is NULL where a part of it is unknown or nothing is outstanding.
+    """
+    late = F.col("current_days_past_due") > 30
+    paid = total_paid.select("loan_id", F.col("total_amount_paid").alias("paid"))
+    owed = round_money("loan_amount") - F.coalesce("paid", F.lit(0))
+    return (
+        report.join(paid, "loan_id", "left")
+        .groupBy("state")
+        .agg(
+            F.count(F.when(late, True)).alias("late_loans"),
+            F.count(F.when(late & F.col("amount_at_risk").isNull(), True)).alias("late_loans_unknown"),
+            F.sum(F.when(late, F.col("amount_at_risk"))).alias("at_risk"),
+            F.sum(F.when(owed > 0, owed).when(owed <= 0, 0)).cast(MONEY_TOTAL).alias("amount_outstanding"),
+        )
+        .withColumn("amount_at_risk", F.when(F.col("late_loans") == 0, 0).otherwise(F.col("at_risk")).cast(MONEY_TOTAL))
+        .select(
+            "state",
+            "late_loans",
+            "late_loans_unknown",
+            "amount_at_risk",
+            "amount_outstanding",
+            F.try_divide(F.col("amount_at_risk").cast("double"), F.col("amount_outstanding").cast("double")).alias("par30"),
+        )
+    )
+
+
+def collections_by_weekday(risk_rows: DataFrame) -> DataFrame:
+    """Per weekday of the due date (1 is Monday), the instalments due and the share paid on time.
+
+    On time means 0 PAR days. Instalments paid ahead count as early, not as on time.
+    """
+    return (
+        risk_rows.groupBy((F.weekday("scheduled_date") + 1).alias("weekday"))
+        .agg(
+            F.count(F.lit(1)).alias("instalments"),
+            F.count(F.when(F.col("par_days") == 0, True)).alias("on_time"),
+            F.count(F.when(F.col("par_days") < 0, True)).alias("early"),
+        )
+        .withColumn("on_time_share", F.col("on_time") / F.col("instalments"))
+    )
+
+
 def approx_dpd_quantiles_by_state(report: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of days past due per state, exact counts.
 
@@ -381,6 +428,32 @@ SELECT CAST(date_trunc('month', date_of_release) AS DATE) AS release_month, coun
     count(*) FILTER (WHERE current_days_past_due > 0) AS loans_past_due
 FROM report GROUP BY 1"""
 
+PAR30_BY_STATE_SQL = _REPORT + """,
+paid AS (
+    SELECT loan_id, sum(amount_paid) AS paid FROM pay WHERE date_paid < DATE '{today}' GROUP BY loan_id
+),
+owed AS (
+    SELECT report.*, coalesce(current_days_past_due > 30, false) AS late,
+        CASE WHEN loan_amount IS NOT NULL
+            THEN greatest(CAST(round(loan_amount, 2) AS DECIMAL(18,2)) - coalesce(paid, 0), 0) END AS outstanding
+    FROM report LEFT JOIN paid USING (loan_id)
+),
+states AS (
+    SELECT state, count(*) FILTER (WHERE late) AS late_loans,
+        count(*) FILTER (WHERE late AND amount_at_risk IS NULL) AS late_loans_unknown,
+        CAST(CASE WHEN count(*) FILTER (WHERE late) = 0 THEN 0
+            ELSE sum(amount_at_risk) FILTER (WHERE late) END AS DECIMAL(24,2)) AS amount_at_risk,
+        CAST(sum(outstanding) AS DECIMAL(24,2)) AS amount_outstanding
+    FROM owed GROUP BY state
+)
+SELECT *, CAST(amount_at_risk AS DOUBLE) / nullif(CAST(amount_outstanding AS DOUBLE), 0) AS par30 FROM states"""
+
+COLLECTIONS_BY_WEEKDAY_SQL = "WITH" + risk.LEDGER_CTES + """
+SELECT CAST(isodow(scheduled_date) AS INTEGER) AS weekday, count(*) AS instalments,
+    count(*) FILTER (WHERE par_days = 0) AS on_time, count(*) FILTER (WHERE par_days < 0) AS early,
+    count(*) FILTER (WHERE par_days = 0) / count(*) AS on_time_share
+FROM risk GROUP BY 1"""
+
 CREDIT_SCORE_BAND_RISK_SQL = _REPORT + r""",
 scored AS (
     SELECT *, CASE WHEN regexp_matches(regexp_replace(borrower_credit_score, '^\s+|\s+$', '', 'g'), '^[0-9]+$')

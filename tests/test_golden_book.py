@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 
 from parbook.operators import risk
+from parbook.plans import portfolio
 
 AS_OF = dt.datetime(2022, 6, 15, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -144,3 +145,30 @@ def test_repeated_loan_and_borrower_rows_multiply_report_rows(spark, book):
     report = risk.loan_report(twice, loans.unionByName(loans.where("loan_id = 'L1'")), schedules, payments, AS_OF)
     counts = {r["loan_id"]: r["count"] for r in report.groupBy("loan_id").count().collect()}
     assert counts["L1"] == 4 and counts["L2"] == 2 and counts["L6"] == 1
+
+
+def test_collections_by_weekday(book):
+    # Due dates fall on Tuesday 10 May, on Thursdays 10 February and March, on Sundays 10 April and 15 May.
+    _, _, schedules, payments = book
+    rows = portfolio.collections_by_weekday(risk.instalment_risk(schedules, payments, AS_OF)).collect()
+    assert sorted(map(tuple, rows)) == [(2, 3, 0, 0, 0.0), (4, 9, 7, 0, 7 / 9), (7, 7, 2, 1, 2 / 7)]
+
+
+def test_par30_by_state(spark):
+    report = spark.createDataFrame(
+        [
+            ("a", "L1", 1000.005, 40.5, Decimal(200)),
+            ("a", "L2", 500.0, 30.0, Decimal(99)),  # not over 30 days
+            ("a", "L3", 50.0, None, None),  # paid more than lent
+            ("b", "L4", None, 31.0, None),
+            (None, None, 10.0, 0.0, None),
+        ],
+        "state string, loan_id string, loan_amount double, current_days_past_due double, amount_at_risk decimal(18,2)",
+    )
+    paid = spark.createDataFrame([("L1", Decimal("100.01")), ("L3", Decimal(60))], "loan_id string, total_amount_paid decimal(18,2)")
+    rows = {r["state"]: tuple(r)[1:] for r in portfolio.par30_by_state(report, paid).collect()}
+    assert rows == {
+        "a": (1, 0, Decimal(200), Decimal(1400), 200 / 1400),
+        "b": (1, 1, None, None, None),
+        None: (0, 0, Decimal(0), Decimal(10), 0.0),
+    }

@@ -34,6 +34,8 @@ CASES = {
     "top_borrowers_at_risk": (jobs.top_borrowers_at_risk, render(portfolio.TOP_BORROWERS_AT_RISK_SQL, AS_OF)),
     "credit_score_band_risk": (jobs.credit_score_band_risk, render(portfolio.CREDIT_SCORE_BAND_RISK_SQL, AS_OF)),
     "vintage_collections": (jobs.vintage_collections, render(portfolio.VINTAGE_COLLECTIONS_SQL, AS_OF)),
+    "par30_by_state": (jobs.par30_by_state, render(portfolio.PAR30_BY_STATE_SQL, AS_OF)),
+    "collections_by_weekday": (jobs.collections_by_weekday, render(portfolio.COLLECTIONS_BY_WEEKDAY_SQL, AS_OF)),
     "monthly_collections": (jobs.monthly_collections, ledger.MONTHLY_COLLECTIONS_SQL),
     "portfolio_trend_month_end": (jobs.portfolio_trend_month_end, portfolio.PORTFOLIO_TREND_MONTH_END_SQL),
     "future_dated_payments": (jobs.future_dated_payments, render(ledger.FUTURE_DATED_PAYMENTS_SQL, AS_OF)),
