@@ -6,8 +6,8 @@ selected, put back into their order in the text, and hashed together: one part o
 fingerprint. Two texts agree in a part when they share both runs in the same order, so
 the share of equal parts falls with their edit distance, not only with their word sets.
 
-Everything is a DataFrame expression. The smallest runs by one base hash are selected
-first, which bounds the work of all further hash functions whatever the text's length.
+Everything is a DataFrame expression. Every part selects from all runs of the text. Only
+the few with a hash below a bound are sorted; where fewer than two are, all of them are.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 5
 PARTS = 16
-# Distinct runs, smallest by the base hash, from which every part selects its two.
-CANDIDATES = 48
+# So many runs are expected below the bound under which a part looks for its two smallest.
+EXPECTED = 10
 # Words are cut after so many characters, for scripts that do not separate words.
 WORD = r"\S{1,16}"
 
@@ -43,14 +43,6 @@ def _runs(words: Column) -> Column:
     ).otherwise(F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>")))
 
 
-def _smallest(runs: Column) -> Column:
-    """All occurrences, in text order, of the distinct runs with the smallest hashes."""
-    return _let(
-        F.coalesce(F.get(F.sort_array(F.array_distinct(runs)), F.lit(CANDIDATES - 1)), F.lit((1 << 63) - 1)),
-        lambda largest: F.filter(runs, lambda run: run <= largest),
-    )
-
-
 def _occurrence(ordered: Column, i: Column) -> Column:
     """How many entries before ``i`` hold the same run, by binary search in the sorted entries."""
     run = F.get(ordered, i)["run"]
@@ -59,37 +51,55 @@ def _occurrence(ordered: Column, i: Column) -> Column:
         i,
         lambda at, jump: F.when((at >= jump) & (F.get(ordered, at - jump)["run"] == run), at - jump).otherwise(at),
     )
-    return F.when((i > 0) & (F.get(ordered, i - 1)["run"] == run), i - first).otherwise(F.lit(0))
+    return i - first
 
 
 def _numbered(runs: Column) -> Column:
-    """Runs hashed with their occurrence number, each with its place in the text."""
-    entries = F.array_sort(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("place"))))
-    return _let(
-        entries,
-        lambda ordered: F.transform(
-            ordered,
-            lambda entry, i: F.struct(
-                F.xxhash64(entry["run"], _occurrence(ordered, i)).alias("run"), entry["place"].alias("place")
+    """Every run with its place in the text; one that occurred before is hashed with its occurrence number."""
+    entries = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("place")))
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), entries).otherwise(
+        _let(
+            F.sort_array(entries),
+            lambda ordered: F.transform(
+                ordered,
+                lambda entry, i: F.struct(
+                    F.when(
+                        (i > 0) & (F.get(ordered, i - 1)["run"] == entry["run"]),
+                        F.xxhash64(entry["run"], _occurrence(ordered, i)),
+                    )
+                    .otherwise(entry["run"])
+                    .alias("run"),
+                    entry["place"].alias("place"),
+                ),
             ),
-        ),
+        )
     )
 
 
-def _part(runs: Column, numbered: Column, seed: int) -> Column:
-    """The two smallest numbered runs under one hash function, hashed in text order."""
-    # The high half of each number is the hash, the low half the place in the text.
-    keys = F.transform(
-        numbered,
-        lambda entry: F.xxhash64(entry["run"], F.lit(seed)).bitwiseAND(F.lit(_HIGH_BITS)).bitwiseOR(
-            entry["place"].cast("bigint")
-        ),
-    )
-    places = F.sort_array(
-        F.transform(
-            F.slice(F.sort_array(keys), 1, 2), lambda key: key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+def _bound(size: Column) -> Column:
+    """The number below which about EXPECTED of so many hashes are."""
+    share = F.least(F.lit(EXPECTED) / size, F.lit(0.999))
+    return ((share - 0.5) * F.lit(2.0**64)).cast("bigint")
+
+
+def _part(runs: Column, numbered: Column, bound: Column, seed: int) -> Column:
+    """The two smallest of all numbered runs under one hash function, hashed in text order."""
+
+    def hashed(entry: Column) -> Column:
+        return F.xxhash64(entry["run"], F.lit(seed))
+
+    def first_two(entries: Column) -> Column:
+        # The high half of each number is the hash, the low half the place in the text.
+        keys = F.transform(
+            entries, lambda entry: hashed(entry).bitwiseAND(F.lit(_HIGH_BITS)).bitwiseOR(entry["place"].cast("bigint"))
         )
+        return F.slice(F.sort_array(keys), 1, 2)
+
+    keys = _let(
+        F.filter(numbered, lambda entry: hashed(entry) < bound),
+        lambda low: first_two(F.when(F.size(low) >= 2, low).otherwise(numbered)),
     )
+    places = F.sort_array(F.transform(keys, lambda key: key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
     return F.lpad(F.hex(F.xxhash64(F.transform(places, lambda place: F.get(runs, place))).bitwiseAND(0xFFFFFFFF)), 8, "0")
 
 
@@ -100,9 +110,14 @@ def fingerprint(text: Column) -> Column:
     """
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
     return _let(
-        _let(_let(words, _runs), _smallest),
+        _let(words, _runs),
         lambda runs: F.when(F.size(runs) == 0, F.lit("")).otherwise(
-            _let(_numbered(runs), lambda numbered: F.concat(*[_part(runs, numbered, s) for s in range(PARTS)]))
+            _let(
+                _bound(F.size(runs)),
+                lambda bound: _let(
+                    _numbered(runs), lambda numbered: F.concat(*[_part(runs, numbered, bound, s) for s in range(PARTS)])
+                ),
+            )
         ),
     )
 

@@ -19,6 +19,7 @@ from parbook.llm import (
     jaccard_join,
     language_crf,
     ordinal_quality,
+    order_minhash,
     page_text,
     suffix_arrays,
     suffix_dedup,
@@ -181,6 +182,15 @@ def test_fingerprints_follow_edits(documents):
     assert close > 0.8 > 0.2 > far
 
 
+def test_fingerprints_select_from_all_runs(spark, monkeypatch):
+    line = " ".join(f"w{i}" for i in range(1000))
+    texts = spark.createDataFrame([(line + " ha" * 20, line + " ha" * 9000)], "a string, b string")
+    prints = texts.select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b")).cache()
+    assert prints.select(likeness(F.col("a"), F.col("b"))).first()[0] < 0.3
+    monkeypatch.setattr(order_minhash, "EXPECTED", 10**9)  # sorts all runs for every part
+    assert texts.select(fingerprint(F.col("a")), fingerprint(F.col("b"))).first() == prints.first()
+
+
 def test_main_text_of_a_page_with_everything(spark):
     html = """<head><title>t</title><script>if (a<b) "</p>"</script></head><body><header>Site name</header>
       <nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies on this page</div>
