@@ -104,6 +104,10 @@ _NAME_WORDS = set(
     "pagination popup promo promoted related reply replies respond share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Sections that hold articles of their own, when they follow an article.
+_OTHER_TEXTS = set("comment comments disqus reply replies respond related promo promoted sponsored".split())
+# A class such as with-sidebar or no-comments says what is beside an element, not what it is.
+_BESIDE = {"with", "without", "has", "no"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -113,7 +117,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int]] = []  # open elements that hold blocks, with their part
+        # Open elements that hold blocks, with their part; -2 is furniture whatever is inside it.
+        self.open: list[tuple[str, int]] = []
+        self.articles = False  # whether an article element came before
         self.unread: str | None = None
         self.links = 0
         self.text: list[tuple[str, bool]] = []
@@ -123,7 +129,7 @@ class _Blocks(HTMLParser):
         if text:
             linked = sum(len(piece.split()) for piece, in_link in self.text if in_link)
             words = text.count(" ") + 1
-            self.blocks.append((text, words, min(linked, words), self.open[-1][1] if self.open else 0))
+            self.blocks.append((text, words, min(linked, words), max(self.open[-1][1], -1) if self.open else 0))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -143,6 +149,7 @@ class _Blocks(HTMLParser):
         elif tag not in _EMPTY and tag not in ("p", "html", "body"):
             self.links = 0
             self.open.append((tag, self._part(tag, dict(attrs))))
+            self.articles |= tag == "article"
 
     def handle_startendtag(self, tag, attrs):
         if tag in _EMPTY:
@@ -171,20 +178,26 @@ class _Blocks(HTMLParser):
 
     def _part(self, tag: str, attrs: dict[str, str | None]) -> int:
         outer = self.open[-1][1] if self.open else 0
-        if outer < 0:
-            return outer
-        names = {
-            word.lower() for key in ("class", "id") for word in _NAME_WORD.findall(attrs.get(key) or "")
-        }
+        role = (attrs.get("role") or "").lower()
         if (
-            tag in _FURNITURE_TAGS
-            or names & _NAME_WORDS
-            or (attrs.get("role") or "").lower() in _ROLES
+            outer < -1
+            or tag in _FURNITURE_TAGS
+            or role in _ROLES
             or "hidden" in attrs
-            or outer == 0 and (tag == "header" or "header" in names)
+            or outer < 1 and tag == "header"
         ):
-            return -1
-        return 1 if tag in ("article", "main") or attrs.get("role") in ("main", "article") else outer
+            return -2
+        names = set()
+        for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            if words and words[0] not in _BESIDE:
+                names.update(words)
+        holds_text = tag in ("article", "main") or role in ("main", "article")
+        if names & _OTHER_TEXTS and (any(t == "article" for t, _ in self.open) if holds_text else self.articles):
+            return -2
+        if holds_text:
+            return 1  # whatever words name it or the elements around it
+        return -1 if names & _NAME_WORDS or outer == 0 and "header" in names else outer
 
 
 def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:

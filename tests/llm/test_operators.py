@@ -203,6 +203,21 @@ def test_main_text_of_a_page_with_everything(spark):
     assert (got[2]["url"], got[2]["text"], got[2]["n_chars"]) == (None, "", 0)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content with-sidebar"><article>{}</article><div class="sidebar"><p>{}</p></div></div>',
+        '<div class="content with-sidebar">{}</div><div class="sidebar">{}</div>',
+        '<div class="page sidebar-left"><main>{}</main></div><aside><article>{}</article></aside>',
+        '<article class="post no-comments tag-social">{}</article><div id="comments"><article>{}</article></div>',
+        '<div class="comments-open"><article>{}<article class="comment"><p>{}</p></article></article></div>',
+    ],
+)
+def test_main_text_under_names_of_page_furniture(page):
+    text, other = prose(60), prose(30)
+    assert page_text.main_text(page.format(text, other), page_text.block_classifier()) == text
+
+
 def test_grades_and_languages_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     texts, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
