@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parbook.operators import ledger, quality, rates, risk, source_links
-from parbook.plans import export, portfolio, rate_store
+from parbook.plans import arrears, export, portfolio, rate_store
 from parbook.session import configure, new_work_dir, shared_dir
 from parbook.sources.tables import LOAN_TABLES, LoanBook, read_table
 from parbook.streaming import rates_stream
@@ -25,6 +25,10 @@ from parbook.streaming import rates_stream
 REPORT_AS_OF = dt.datetime(2024, 6, 30, 12, 0, tzinfo=dt.timezone.utc)
 # The UTC day removed by the day-deletion job.
 RATES_DAY_TO_DELETE = dt.date(2021, 3, 30)
+# The day whose arrears the forecast estimates, half a year after the report.
+FORECAST_DAY = dt.date(2024, 12, 31)
+# First and last month end from which moves between arrears buckets are counted.
+ROLL_RATE_MONTHS = (dt.date(2021, 1, 31), dt.date(2025, 5, 31))
 
 
 def _book(spark: SparkSession, tables_dir: str) -> LoanBook:
@@ -155,6 +159,26 @@ def portfolio_trend_month_end(spark: SparkSession, tables_dir: str) -> DataFrame
     return portfolio.portfolio_trend_month_end(b.borrowers, b.loans, b.payment_schedules, b.loan_payments)
 
 
+# --- arrears over time ------------------------------------------------------
+
+
+def arrears_periods(spark: SparkSession, tables_dir: str, today: dt.date = REPORT_AS_OF.date()) -> DataFrame:
+    b = _book(spark, tables_dir)
+    return arrears.arrears_periods(b.payment_schedules, b.loan_payments, today)
+
+
+def arrears_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _book(spark, tables_dir)
+    return arrears.arrears_roll_rates(b.payment_schedules, b.loan_payments, *ROLL_RATE_MONTHS)
+
+
+def arrears_forecast(
+    spark: SparkSession, tables_dir: str, today: dt.date = REPORT_AS_OF.date(), outcome_day: dt.date = FORECAST_DAY
+) -> DataFrame:
+    b = _book(spark, tables_dir)
+    return arrears.arrears_forecast(b.payment_schedules, b.loan_payments, today, outcome_day)
+
+
 # --- quality ----------------------------------------------------------------
 
 
