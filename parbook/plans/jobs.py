@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parbook.operators import ledger, quality, rates, risk, source_links
-from parbook.plans import arrears, export, portfolio, rate_store
+from parbook.plans import arrears, clean_book, deliveries, export, portfolio, rate_store
 from parbook.session import configure, new_work_dir, shared_dir
 from parbook.sources.tables import LOAN_TABLES, LoanBook, read_table
 from parbook.streaming import rates_stream
@@ -335,3 +335,17 @@ def export_report_workbooks(
     shared_dir(spark)
     return export.export_report_workbooks(_report(spark, tables_dir, as_of), out)
 
+
+
+# --- loading ----------------------------------------------------------------
+
+
+def clean_loan_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the part of the book that keeps its keys into a new store; returns the rows set aside."""
+    return clean_book.clean_loan_book(spark, _tables(spark, tables_dir), new_work_dir(spark, "clean-book"))
+
+
+def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed deliveries into a new store; returns each file's result."""
+    configure(spark)
+    return deliveries.load_deliveries(spark, read_table(spark, tables_dir, "landed_files"), new_work_dir(spark, "deliveries"))

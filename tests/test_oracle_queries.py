@@ -11,7 +11,7 @@ import pytest
 
 from parbook.operators import ledger, quality, rates, risk, source_links
 from parbook.operators.sqltext import render
-from parbook.plans import arrears, jobs, portfolio
+from parbook.plans import arrears, clean_book, jobs, portfolio
 from tests.conftest import tables
 from tests.oracle import assert_matches_sql
 
@@ -40,6 +40,7 @@ CASES = {
     "portfolio_trend_month_end": (jobs.portfolio_trend_month_end, portfolio.PORTFOLIO_TREND_MONTH_END_SQL),
     "arrears_periods": (jobs.arrears_periods, render(arrears.ARREARS_PERIODS_SQL, AS_OF)),
     "arrears_roll_rates": (jobs.arrears_roll_rates, render(arrears.ARREARS_ROLL_RATES_SQL, first=jobs.ROLL_RATE_MONTHS[0], last=jobs.ROLL_RATE_MONTHS[1])),
+    "clean_loan_book": (jobs.clean_loan_book, clean_book.CLEAN_LOAN_BOOK_SQL),
     "future_dated_payments": (jobs.future_dated_payments, render(ledger.FUTURE_DATED_PAYMENTS_SQL, AS_OF)),
     "duplicate_keys": (jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     "orphan_rows": (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
