@@ -122,7 +122,7 @@ def loan_states(days: DataFrame, moments: Sequence[dt.date]) -> DataFrame:
     points = running.select(
         "loan_id", "day", "due", "paid", "instalments", "all_instalments", "step",
         F.explode(F.concat(F.when(F.col("step"), F.array(no_date)).otherwise(F.array().cast("array<date>")), between)).alias("moment"),
-    )
+    )
     is_moment = F.col("moment").isNotNull()
     points = points.withColumn("_total", F.when(is_moment, F.col("paid")).otherwise(F.col("due")))
     # A total due that equals the total paid is covered, so it comes first.
@@ -234,7 +234,7 @@ def arrears_forecast(schedules: DataFrame, payments: DataFrame, today: dt.date,
         .where((F.col("instalments") > 0) & (F.col("to_come") > 0) & (F.col("days_behind") <= FAILING_DAYS))
         .select("loan_id", "start", "days_behind", "days_behind_then", _risk_group().alias("risk_group"))
         .checkpoint()
-    )
+    )
     seen = (
         forecasts.where(F.col("start") < F.lit(today))
         .groupBy("risk_group")

@@ -71,7 +71,7 @@ def judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
             "file_id", "delivery", "table_name", "result",
             F.when(F.col("result") == "loaded", F.col("records") - 1).otherwise(0).cast("bigint").alias("rows_loaded"),
         )
-    )
+    )
 
 
 def load_deliveries(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parbook.operators import ledger, quality, rates, risk, source_links
-from parbook.plans import arrears, clean_book, deliveries, export, portfolio, rate_store
+from parbook.plans import arrears, clean_book, deliveries, export, portfolio, rate_store, usd_value
 from parbook.session import configure, new_work_dir, shared_dir
 from parbook.sources.tables import LOAN_TABLES, LoanBook, read_table
 from parbook.streaming import rates_stream
@@ -27,6 +27,8 @@ REPORT_AS_OF = dt.datetime(2024, 6, 30, 12, 0, tzinfo=dt.timezone.utc)
 RATES_DAY_TO_DELETE = dt.date(2021, 3, 30)
 # The day whose arrears the forecast estimates, half a year after the report.
 FORECAST_DAY = dt.date(2024, 12, 31)
+# The currency in which loans are kept.
+LOAN_CURRENCY = "NGN"
 # First and last month end from which moves between arrears buckets are counted.
 ROLL_RATE_MONTHS = (dt.date(2021, 1, 31), dt.date(2025, 5, 31))
 
@@ -337,6 +339,13 @@ def export_report_workbooks(
 
 
 
+def loans_in_usd(
+    spark: SparkSession, tables_dir: str, today: dt.date = REPORT_AS_OF.date(), currency: str = LOAN_CURRENCY
+) -> DataFrame:
+    b = _book(spark, tables_dir)
+    return usd_value.loans_in_usd(b.loans, b.loan_payments, _refreshed(spark, tables_dir), today, currency)
+
+
 # --- loading ----------------------------------------------------------------
 
 

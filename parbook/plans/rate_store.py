@@ -59,9 +59,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def table_rows(stored: DataFrame) -> DataFrame:
+    """Rates rows (five columns) as the table keeps them, no snapshot having been applied yet."""
+    return stored.select(*RATE_COLUMNS, F.lit(None).cast("timestamp").alias("applied"), utc_date("timestamp").alias("rate_date"))
+
+
 def create_rates_table(stored: DataFrame, table_path: str) -> None:
-    """Lay out ``stored`` rates rows (five columns) as a day-partitioned table at a new path."""
-    _write_days(stored.select(*RATE_COLUMNS, F.lit(None).cast("timestamp").alias("applied"), utc_date("timestamp").alias("rate_date")), table_path)
+    """Lay out ``stored`` rates rows (five columns) as a day-partitioned table at a new path.
+
+    The rows are written beside the path and moved there when they are complete, so a table
+    that exists is a whole one, also after a run that was stopped here.
+    """
+    unfinished = f"{table_path.rstrip('/')}-unfinished-{uuid.uuid4().hex[:12]}"
+    _write_days(table_rows(stored), unfinished)
+    jvm = stored.sparkSession.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(unfinished), jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = target.getFileSystem(stored.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(source)  # a table without rows has no folder yet
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{table_path} exists or cannot be created")
 
 
 def read_rates_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -69,6 +85,24 @@ def read_rates_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*RATE_COLUMNS)
 
 
+def replacement_rows(candidates: DataFrame, stored: DataFrame, todo: DataFrame) -> DataFrame:
+    """The new rows of the days in ``todo(rate_date, winner, applied)``.
+
+    A day takes the rows of its winning fetch. When the table holds rows of the same fetch
+    already, the day keeps the union of both.
+    """
+    fresh = candidates.join(
+        todo,
+        (utc_date(candidates["timestamp"]) == todo["rate_date"]) & (candidates["timestamp"] == todo["winner"]),
+    ).select(*RATE_COLUMNS, F.col("winner").alias("applied"), "rate_date")
+    same_fetch = (
+        stored.join(todo.where("winner = applied").select("rate_date", "winner"), "rate_date")
+        .where("timestamp = winner")
+        .select(*RATE_COLUMNS, F.col("winner").alias("applied"), "rate_date")
+    )
+    return fresh.unionByName(same_fetch).distinct()
+
+
 def apply_snapshots(
     spark: SparkSession,
     payloads: DataFrame,
@@ -96,16 +130,7 @@ def apply_snapshots(
     todo = F.broadcast(todo.checkpoint())
     if todo.isEmpty():
         return
-    fresh = candidates.join(
-        todo,
-        (utc_date(candidates["timestamp"]) == todo["rate_date"]) & (candidates["timestamp"] == todo["winner"]),
-    ).select(*RATE_COLUMNS, F.col("winner").alias("applied"), "rate_date")
-    same_fetch = (
-        stored.join(todo.where("winner = applied").select("rate_date", "winner"), "rate_date")
-        .where("timestamp = winner")
-        .select(*RATE_COLUMNS, F.col("winner").alias("applied"), "rate_date")
-    )
-    _write_days(fresh.unionByName(same_fetch).distinct().checkpoint(), table_path)
+    _write_days(replacement_rows(candidates, stored, todo).checkpoint(), table_path)
 
 
 def refresh_rates_table(
