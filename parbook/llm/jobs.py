@@ -12,7 +12,10 @@ from parbook.llm import (
     language_crf,
     ordinal_quality,
     page_text,
+    shared_search,
+    sorted_lists,
     suffix_dedup,
+    token_alignment,
     token_prefixes,
 )
 from parbook.session import shared_dir
@@ -67,3 +70,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     shared_dir(spark)
     return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in every document, and how common those pairs are."""
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding by inner product, exactly."""
+    return sorted_lists.nearest_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return shared_search.search_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
