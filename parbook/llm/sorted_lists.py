@@ -4,8 +4,11 @@ Vectors are divided into blocks. For each coordinate a block has a list of its v
 order of their values there. A query reads all lists from the end that adds most to its score,
 a stretch at a time. What it has read gives every vector a lower and an upper bound of its
 score, and what it would read next bounds all vectors not met yet. When those cannot reach
-the k best any more, reading stops, and the scores of the few vectors that still can are
+the k best any more, reading stops, and the scores of the vectors that still can are
 completed.
+
+A query first searches its own block. The k-th best score there is a lower bound that it takes
+along to all other blocks, where it stops much earlier.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from pyspark.sql import functions as F
 from parbook.session import ship_package, shared_dir
 
 BLOCK_VECTORS = 4096
-# A list is first read to this share; each further stretch doubles what has been read.
-FIRST_SHARE = 1 / 16
+# Lists are read in so many stretches.
+STRETCHES = 16
 
 
 class Block:
@@ -33,27 +36,36 @@ class Block:
         self.order = np.concatenate([upwards[:, ::-1], upwards])
         self.values = np.take_along_axis(np.concatenate([vectors.T, vectors.T]), self.order, axis=1).astype(np.float64)
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but the query's own; equal scores by ascending id."""
+    def search(
+        self, query: np.ndarray, k: int, own_id: int | None = None, floor: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors but the query's own; equal scores by ascending id.
+
+        With ``floor``, vectors of a lower score may be left out.
+        """
         size, used = len(self.ids), np.flatnonzero(query)
-        weights = query[used].astype(np.float64)
-        lists = np.where(weights > 0, used, used + len(query))
-        least = self.values[lists, -1:] * weights[:, None] if size else weights[:, None]
-        lower, start, depth = np.full(size, least.sum()), 0, max(k + 1, int(size * FIRST_SHARE))
+        weights = query[used].astype(np.float64)[:, None]
+        lists = np.where(query[used] > 0, used, used + len(query))
+        # The query's own vector may be among the best, so one more is looked at.
+        step = max(k + 1, -(-size // STRETCHES))
+        borders = np.arange(step, size, step) if len(used) else ()
         possible = np.arange(size)
-        while depth < size and len(used):
-            gains = self.values[lists, start:depth] * weights[:, None]
-            lower += np.bincount(self.order[lists, start:depth].ravel(), (gains - least).ravel(), size)
-            # The query's own vector may be among the best, so one more is looked at.
-            reached = np.partition(lower, size - k - 1)[size - k - 1]
-            following = gains[:, -1:]
+        least = self.values[lists, -1:] * weights if len(borders) else None
+        lower, start = None, 0
+        for depth in borders:
+            following = self.values[lists, depth - 1 : depth] * weights
+            reached = floor
+            if floor is None:
+                gains = self.values[lists, start:depth] * weights - least
+                added = np.bincount(self.order[lists, start:depth].ravel(), gains.ravel(), size)
+                lower, start = added + (least.sum() if lower is None else lower), depth
+                reached = np.partition(lower, size - k - 1)[size - k - 1]
             if following.sum() < reached:
                 # What a vector lacks is at most what each list would have given next.
-                unread = np.full(size, (following - least).sum())
-                unread -= np.bincount(self.order[lists, :depth].ravel(), np.repeat(following - least, depth), size)
-                possible = np.flatnonzero(lower + unread >= reached)
+                more = self.values[lists, :depth] * weights - following
+                upper = following.sum() + np.bincount(self.order[lists, :depth].ravel(), more.ravel(), size)
+                possible = np.flatnonzero(upper >= reached)
                 break
-            start, depth = depth, depth * 2
         if own_id is not None:
             possible = possible[self.ids[possible] != own_id]
         scores = self.vectors[possible] @ query
@@ -96,17 +108,31 @@ def nearest_vectors(
         .withColumn("block", block_of)
         .checkpoint()
     )
-    # Every block reads its own vectors first, then all queries one after the other.
-    queries = rows.where(F.col("vec_id") % every == 0).select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "vec_id", "vector"
+    queries = rows.where(F.col("vec_id") % every == 0)
+    near = _search_blocks(rows, queries.withColumn("floor", F.lit(None).cast("bigint")), k, blocks).checkpoint()
+    floors = near.groupBy("query_id").agg(F.when(F.count("score") == k, F.min("score")).alias("floor"))
+    elsewhere = (
+        queries.join(floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        .select("vec_id", "vector", "floor", F.col("block").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        .where("block <> own")
     )
-    together = rows.select("block", F.lit(False).alias("asks"), "vec_id", "vector").union(queries)
+    found = near.union(_search_blocks(rows, elsewhere, k, blocks))
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search_blocks(rows: DataFrame, queries: DataFrame, k: int, blocks: int) -> DataFrame:
+    """The best vectors of ``block`` for each row of ``queries(block, vec_id, vector, floor)``."""
+    # A task reads the vectors of a block first, then its queries one after the other.
+    columns = ["block", "asks", "vec_id", "vector", "floor"]
+    vectors = rows.withColumns({"asks": F.lit(False), "floor": F.lit(None).cast("bigint")})
+    together = vectors.select(columns).union(queries.withColumn("asks", F.lit(True)).select(columns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, block = None, [], None
         for batch in batches:
             found = []
-            for b, asks, vec_id, vector in zip(*(column.to_pylist() for column in batch.columns)):
+            for b, asks, vec_id, vector, floor in zip(*(column.to_pylist() for column in batch.columns)):
                 if b != number:
                     number, held, block = b, [], None
                 if not asks:
@@ -117,14 +143,12 @@ def nearest_vectors(
                     block, held = Block(np.array(ids, np.int64), _matrix(list(lists))), []
                 width = block.vectors.shape[1]
                 query = _matrix([vector], width)[0][:width]  # what the block lacks counts 0
-                found += [(vec_id, int(i), int(s)) for i, s in zip(*block.search(query, k, vec_id))]
+                found += [(vec_id, int(i), int(s)) for i, s in zip(*block.search(query, k, vec_id, floor))]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-    found = (
+    return (
         together.repartition(blocks, "block")
         .sortWithinPartitions("block", "asks")
         .mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     )
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
