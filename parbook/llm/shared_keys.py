@@ -22,10 +22,10 @@ PACKET_SCHEMA = "bucket int, docs binary, counts binary, keys binary"
 SLICE_BYTES = 8 << 20
 
 
-def slices(batch: pa.RecordBatch, text_column: int = 1) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text_column: int = 1, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with a bounded amount of text."""
     sizes = np.diff(np.frombuffer(batch.column(text_column).buffers()[1], np.int32)[batch.column(text_column).offset :][: batch.num_rows + 1])
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // most
     for start, end in _borders(part):
         yield batch.slice(start, end - start)
 

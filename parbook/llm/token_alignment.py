@@ -27,7 +27,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parbook.llm.texts import Remembered, keyed_texts, read_local_file
+from parbook.llm.shared_keys import slices
+from parbook.llm.texts import keyed_texts, read_local_file
 from parbook.llm.token_prefixes import _byte_letters
 from parbook.session import ship_package, shared_dir
 
@@ -37,8 +38,8 @@ SPILL_LINKS = 2_000_000
 RADIX = 16
 # Runs that one task merges.
 FAN_IN = 1000
-# Words whose alignment a task remembers; it only saves time.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+# Words whose alignment a task remembers, and bytes of text aligned at once; both only save time.
+REMEMBERED, TOGETHER = 500_000, 1 << 20
 
 # No token of either kind runs from a visible character into a following space.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -54,6 +55,7 @@ class Aligner:
         self.first = tokenizers.Tokenizer.from_str(tokenizer_json.decode())
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self.space = self.second.piece_to_id("▁")
         letters, vocabulary = _byte_letters(), self.first.get_vocab()
         added = {token["content"] for token in json.loads(tokenizer_json).get("added_tokens", [])}
         self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -64,40 +66,75 @@ class Aligner:
             bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, t))) for t in (self.first_bytes, self.second_bytes))
         # A piece that held a space after other characters would cross the cuts.
         self.cut = _CUT.split if not any(re.search(" .", p.replace("▁", " ").lstrip(" ")) for p in pieces) else lambda text: [text]
-        self.space = self.second.piece_to_id("▁")
-        self.words = Remembered(self._align, REMEMBERED)
+        self.words: dict[str, tuple | None] = {}
+        # How each token is written: inside a group and at its end, where a word of the text may end too.
+        kinds = (len(self.first_bytes), ",|"), (len(pieces), ",;\n")
+        self.written = [f"{number}{mark}" for size, marks in kinds for number in range(size) for mark in marks]
 
-    def align(self, text: str) -> tuple[int, int, str, bytes]:
-        """Tokens of A and of B, the groups as text, and the linked pairs as packed numbers.
+    def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
+        """For each text its tokens of A and of B, the groups as text, and the linked pairs as packed numbers.
 
         A text that either tokenizer does not give back byte by byte has no tokens.
         """
-        if not text:
-            return 0, 0, "", b""
-        parts = [self.words[w] if len(w) <= REMEMBERED_CHARS else self._align(w) for w in self.cut(" " + text)]
-        if None in parts:
-            return 0, 0, "", b""
-        n_first, n_second, groups, pairs = zip(*parts)
-        return sum(n_first), sum(n_second), ";".join(groups), b"".join(pairs)
-
-    def _align(self, word: str) -> tuple[int, int, str, bytes] | None:
-        """The same for a part of a text that begins with a space; None if its bytes differ."""
-        data = word.encode()
-        first = self.first.encode(word, add_special_tokens=False).ids
-        second = self.second.encode(word[1:]) if len(word) > 1 else [self.space]  # it adds the space itself
-        a, b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(a) != data or b"".join(b) != data:
-            return None
-        ends_a, ends_b = np.cumsum(list(map(len, a))), np.cumsum(list(map(len, b)))
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, start_a, start_b = [], 0, 0
-        for end_a, end_b in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, first[start_a:end_a]))}|{','.join(map(str, second[start_b:end_b]))}")
-            start_a, start_b = end_a, end_b
-        pairs = np.asarray(second, np.int64)[at_b] * len(self.first_bytes) + np.asarray(first, np.int64)[at_a]
-        return len(first), len(second), ";".join(groups), pairs.astype("<i8").tobytes()
+        words = [self.cut(" " + text) if text else [] for text in texts]
+        needed = {word for found in words for word in found}
+        missing = list(needed - self.words.keys())
+        if len(self.words) + len(missing) > REMEMBERED:
+            self.words = {word: self.words[word] for word in needed & self.words.keys()}
+        # White space at the end of a text would run into the next word's space.
+        ended = [word for word in missing if not word[-1].isspace()]
+        self.words.update(zip(ended, self._align(ended)))
+        self.words.update((word, self._align([word])[0]) for word in missing if word[-1].isspace())
+        found = []
+        for parts in (list(map(self.words.__getitem__, w)) for w in words):
+            if not parts or None in parts:
+                found.append((0, 0, "", b""))
+            else:
+                n_first, n_second, groups, pairs = zip(*parts)
+                found.append((sum(n_first), sum(n_second), ";".join(groups), b"".join(pairs)))
+        return found
+
+    def _align(self, words: list[str]) -> list[tuple[int, int, str, bytes] | None]:
+        """The same for words that each begin with a space, read as one text; None where bytes differ."""
+        if not words:
+            return []
+        text = "".join(words)
+        first = np.array(self.first.encode(text, add_special_tokens=False).ids)
+        second = np.array(self.second.encode(text[1:]) or [self.space])  # it adds the first space itself
+        data = text.encode()
+        if any(b"".join(map(t.__getitem__, ids.tolist())) != data for t, ids in ((self.first_bytes, first), (self.second_bytes, second))):
+            half = len(words) // 2
+            return self._align(words[:half]) + self._align(words[half:]) if half else [None]
+        ends_a, ends_b = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
+        at_a = np.searchsorted(ends_a, ends_b)
+        at_b = np.flatnonzero(ends_a[at_a] == ends_b)
+        at_a = at_a[at_b]
+        pairs = (second[at_b] * len(self.first_bytes) + first[at_a]).astype("<i8").tobytes()
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        groups, n_first, n_second = (np.searchsorted(e, word_ends, side="right") for e in (ends_b[at_b], ends_a, ends_b))
+
+        # Tokens in the order in which groups are written: those of A, then those of B.
+        marks_a, marks_b = np.zeros(len(first), int), np.zeros(len(second), int)
+        marks_a[at_a], marks_b[at_b] = 1, 1
+        marks_b[n_second - 1] = 2
+        tokens = np.zeros(len(first) + len(second), int)
+        closed = np.cumsum(marks_a) - marks_a  # groups before each token of A
+        tokens[np.arange(len(first)) + np.concatenate([[0], at_b + 1])[closed]] = 2 * first + marks_a
+        closed = np.cumsum(marks_b > 0) - (marks_b > 0)
+        tokens[np.arange(len(second)) + at_a[closed] + 1] = 2 * len(self.first_bytes) + 3 * second + marks_b
+        written = "".join(map(self.written.__getitem__, tokens.tolist())).split("\n")
+        starts = np.concatenate([[0], groups[:-1]]) * 8
+        return list(
+            zip(
+                np.diff(n_first, prepend=0).tolist(),
+                np.diff(n_second, prepend=0).tolist(),
+                written,
+                [pairs[a:b] for a, b in zip(starts.tolist(), (groups * 8).tolist())],
+            )
+        )
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -116,16 +153,16 @@ def make_runs(pairs: np.ndarray, document: np.ndarray, width: int) -> list[dict[
     ``heads`` has each pair and its links in the spill; ``records`` has the document and the
     links of each record, and the number of records of each pair.
     """
-    order = np.lexsort((document, pairs))
-    pairs, document = pairs[order], document[order]
-    starts = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (document[1:] != document[:-1])])[: len(pairs)])
-    links = np.diff(starts, append=len(pairs))
-    pairs, document = pairs[starts], document[starts]
+    records = np.sort(pairs << 32 | document)
+    starts = np.flatnonzero(np.diff(records, prepend=-1))
+    links = np.diff(starts, append=len(records))
+    pairs, document = records[starts] >> 32, records[starts] & 0xFFFFFFFF
     radix = (pairs // width) % RADIX
     runs = []
     for r in range(RADIX):
         mine = radix == r
-        codes, at, records = np.unique(pairs[mine], return_index=True, return_counts=True)
+        at = np.flatnonzero(np.diff(pairs[mine], prepend=-1))
+        codes, records = pairs[mine][at], np.diff(at, append=mine.sum())
         totals = np.add.reduceat(links[mine], at) if len(at) else at
         runs.append({
             "heads": _packed(np.concatenate([codes, totals])),
@@ -176,17 +213,17 @@ def _spill(id_type: str, make):
             )
 
         for batch in batches:
-            ids = batch.column(0)
-            for doc_id, text in zip(ids.to_pylist(), batch.column(1)):
-                n_a, n_b, groups, pairs = aligner.align(text.as_py())
-                links = len(pairs) // 8
-                # Each place where tokens end together closes one group and links one pair.
-                rows.append((doc_id, n_a, n_b, links, links, hashlib.sha256(groups.encode()).hexdigest() if n_a else ""))
-                packed.append(pairs)
-                held += links
-                if held >= SPILL_LINKS:
-                    yield spilled()
-                    rows, packed, held = [], [], 0
+            for part in slices(batch, most=TOGETHER):
+                ids = part.column(0)
+                for doc_id, (n_a, n_b, groups, pairs) in zip(ids.to_pylist(), aligner.align(part.column(1).to_pylist())):
+                    links = len(pairs) // 8
+                    # Each place where tokens end together closes one group and links one pair.
+                    rows.append((doc_id, n_a, n_b, links, links, hashlib.sha256(groups.encode()).hexdigest() if n_a else ""))
+                    packed.append(pairs)
+                    held += links
+                    if held >= SPILL_LINKS:
+                        yield spilled()
+                        rows, packed, held = [], [], 0
         if rows:
             yield spilled()
 
