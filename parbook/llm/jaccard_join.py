@@ -3,8 +3,8 @@
 Shingles are hashed into groups, and a document is the point of its counts per group. Two
 documents cannot share more shingles than the sum of the smaller count in each group. An
 R-tree over the points gives the same bound for whole subtrees, so a search visits only
-subtrees that may hold a link, and only pairs that pass the bound are verified on their
-shingles.
+subtrees that may hold a link. Documents that may be linked form families, and only within
+a family are shingles compared: pairs are never listed, only links that connect something new.
 
 Trees are built for documents that can be linked at all: of a document's shingles at
 least three quarters must occur elsewhere, and linked documents share one of their rarest
@@ -200,41 +200,104 @@ def _first_holder(table: pa.Table) -> pa.Table:
 
 
 def _tree_search(table: pa.Table) -> pa.Table:
-    """Pairs of documents that share a shingle, may be linked, and are not connected yet."""
+    """Documents that may be linked with one of another label, each with the family of its label.
+
+    A family is a set of labels that possible links connect, named by one of them. There is at
+    most one row per document, however many possible links it has.
+    """
     doc, label, size, counts, row, starts = _holders(table)
-    found, done = [], set()
+    labels, label = np.unique(label, return_inverse=True)
+    family, partner, done = np.arange(len(labels)), np.zeros(len(doc), bool), set()
     for start, end in zip(starts, [*starts[1:], len(row)]):
         members = row[start:end]
-        labels, which, sizes = np.unique(label[members], return_inverse=True, return_counts=True)
-        if len(labels) < 2:
-            continue
+        _, which, sizes = np.unique(label[members], return_inverse=True, return_counts=True)
         same_members = members.tobytes()
-        if same_members in done:
+        if len(sizes) < 2 or same_members in done:
             continue
         done.add(same_members)
         tree = CountTree(counts[members], size[members])
         # Those of the largest connected group are found by all others.
         for member in members[which != sizes.argmax()]:
+            families = family[label[members]]
+            if partner[members].all() and (families == families[0]).all():
+                break  # nothing is left to connect here
             near = members[tree.search(counts[member], size[member])]
             near = near[label[near] != label[member]]
-            found.append(np.stack([np.maximum(near, member), np.minimum(near, member)], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-    return pa.table({"a": doc[pairs[:, 0]], "b": doc[pairs[:, 1]]})
+            if len(near):
+                partner[near] = partner[member] = True
+                met = np.unique(family[label[[member, *near]]])
+                if len(met) > 1:
+                    family[np.isin(family, met)] = met[0]
+    found = label[partner]
+    return pa.table({"doc": doc[partner], "label": labels[found], "family": labels[family[found]]})
+
+
+# Shingles that one task compares with each other, about; larger families are compared in parts.
+PART_SHINGLES = 4_000_000
+
+
+def _unpack_hashes(packed: bytes) -> np.ndarray:
+    full = np.zeros((len(packed) // VERIFIED_BYTES, 8), np.uint8)
+    full[:, :VERIFIED_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, VERIFIED_BYTES)
+    return full.view("<u8")[:, 0]
+
+
+def _connect(table: pa.Table) -> pa.Table:
+    """Links within a part of a family that connect what was not connected yet: fewer than documents."""
+    doc = table.column("doc").to_numpy()
+    group = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
+    sets = [_unpack_hashes(packed) for packed in table.column("shingles").to_pylist()]
+    sizes = np.array(list(map(len, sets)))
+    ends = np.cumsum(sizes)
+    _, keys, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(keys, kind="stable")]
+    first = np.cumsum(holders) - holders
+    links = []
+    for i in range(len(sets)):
+        if (group == group[0]).all():
+            break
+        mine = keys[ends[i] - sizes[i] : ends[i]]
+        # All documents that have one of these shingles, once for each.
+        steps = np.repeat(first[mine] - np.cumsum(holders[mine]) + holders[mine], holders[mine])
+        shared = np.bincount(owner[steps + np.arange(len(steps))], minlength=len(sets))
+        linked = np.flatnonzero((OF_ALL * shared >= SHARED * (sizes + sizes[i] - shared)) & (group != group[i]))
+        for other, at in zip(*np.unique(group[linked], return_index=True)):
+            links.append((doc[i], doc[linked[at]]))
+            group[group == other] = group[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _link_families(found: DataFrame, likely: DataFrame) -> DataFrame:
+    """Links between documents that ``_tree_search`` found in all buckets, verified on their shingles."""
+    found = found.checkpoint()
+    families = connected_components(found.select(F.col("label").alias("a"), F.col("family").alias("b")))
+    members = (
+        found.select("doc", "label").distinct()
+        .join(families.withColumnsRenamed({"node": "label", "component": "family"}), "label")
+        .join(likely.select(F.col("doc_id").alias("doc"), "n_shingles", "shingles"), "doc")
+    )
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(PART_SHINGLES)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
+    return (
+        members.join(parts, "family")
+        .withColumn("part", part)
+        # Every part meets every other one, and itself.
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("family", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "doc", "label", "shingles")
+        .groupBy("family", "one", "other")
+        .applyInArrow(_connect, "a bigint, b bigint")
+    )
 
 
 def _verify(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs that are linked by their whole sets of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def hashes(packed: bytes) -> np.ndarray:
-            full = np.zeros((len(packed) // VERIFIED_BYTES, 8), np.uint8)
-            full[:, :VERIFIED_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, VERIFIED_BYTES)
-            return full.view("<u8")[:, 0]
-
         for batch in batches:
             linked = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                left, right = hashes(left.as_py()), hashes(right.as_py())
+                left, right = _unpack_hashes(left.as_py()), _unpack_hashes(right.as_py())
                 shared = len(np.intersect1d(left, right))
                 linked.append(OF_ALL * shared >= SHARED * (len(left) + len(right) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
@@ -268,17 +331,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = likely.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id").distinct().checkpoint()
     single = likely.join(members.where("doc_id = class_id").select("doc_id"), "doc_id")
 
-    def search(labelled: DataFrame, method) -> DataFrame:
+    def search(labelled: DataFrame, method, schema: str) -> DataFrame:
         dealt = labelled.select("doc_id", "label", "n_shingles", "rarest", "counts").mapInArrow(_deal(buckets), _DEALT)
-        return dealt.groupBy("bucket").applyInArrow(method, "a bigint, b bigint")
+        return dealt.groupBy("bucket").applyInArrow(method, schema)
 
     # First each document is tried with one other, which connects most of what belongs together;
     # then everything that is not connected yet is searched.
-    first = search(single.withColumn("label", F.col("doc_id")), _first_holder).groupBy("a").agg(F.min("b").alias("b"))
+    first = search(single.withColumn("label", F.col("doc_id")), _first_holder, "a bigint, b bigint").groupBy("a").agg(F.min("b").alias("b"))
     links = _verify(first, likely).checkpoint()
     labels = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "label"})
     labelled = single.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    links = links.union(_verify(search(labelled, _tree_search).distinct(), likely))
+    links = links.union(_link_families(search(labelled, _tree_search, "doc bigint, label bigint, family bigint"), likely))
     components = connected_components(links).withColumnRenamed("node", "class_id")
     found = (
         members.join(components, "class_id", "left")

@@ -236,3 +236,24 @@ def test_models_without_anything_to_learn_from(documents, empty):
     assert {row["lang_pred"] for row in language_crf.predict_languages(unknown).collect()} == {"und"}
     labelled = by_id(language_crf.predict_languages(documents))
     assert labelled[0]["lang_pred"] == labelled[6]["lang_pred"] == "und"
+
+
+@pytest.mark.parametrize("part_shingles", [4_000_000, 2_000])
+def test_variants_of_one_text_match_brute_force(spark, monkeypatch, part_shingles):
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part_shingles)
+    base, texts = prose(120).split(), []
+    for n in range(90):  # some pairs are just linked, others just not
+        words = list(base)
+        for place in random.sample(range(120), 1 + n % 5):
+            words[place] = f"new{n}"
+        texts.append(" ".join(words))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(116)} for t in texts]
+    group = list(range(len(sets)))
+    for _ in range(6):
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 100 * len(one & other) >= 75 * len(one | other):
+                    group[a] = group[b] = min(group[a], group[b])
+    assert len(set(group)) > 3
+    assert [r["component_id"] for _, r in sorted(by_id(jaccard_join.near_duplicates(documents)).items())] == group
