@@ -28,6 +28,9 @@ PIECE_CHARS = 100_000
 # No match of the pattern runs from a visible character into a following space or
 # line break, and only white space looks ahead, so a cut between them changes nothing.
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# White space as the pattern means it. Longer runs than this are too much for its matcher.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_RUN = re.compile(f"[{WHITE_SPACE}]{{10000,}}")
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -60,8 +63,17 @@ class ByteBpe:
         )
 
     def encode(self, text: str) -> list[int]:
-        if len(text) <= PIECE_CHARS:
+        if len(text) <= 10_000:
             return self.encoding.encode_ordinary(text)
+        tokens, start = [], 0
+        for run in _LONG_RUN.finditer(text):
+            tokens += self._encode_pieces(text[start : run.start()])
+            # The last space before a visible character belongs to what follows; the others are one match.
+            start = run.end() - (run.end() < len(text))
+            tokens += self.encoding._encode_single_piece(text[run.start() : start])
+        return tokens + self._encode_pieces(text[start:])
+
+    def _encode_pieces(self, text: str) -> list[int]:
         return [token for piece in cut_safely(text) for token in self.encoding.encode_ordinary(piece)]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -41,6 +41,9 @@ SHARED, OF_ALL = 75, 100
 # their other shingles apart, and the bound close to what they really share.
 GROUPS = 256
 FANOUT = 16
+# Documents that may have a link, per bucket of their rarest shingles. A document goes to every
+# bucket that holds one of its own, so there are no more buckets than memory needs.
+SEARCHED_DOCUMENTS = 2000
 # Bytes kept of each shingle's hash to verify a pair.
 VERIFIED_BYTES = 6
 
@@ -329,10 +332,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     likely = profiles.where("content IS NOT NULL")
     classes = likely.groupBy("content").agg(F.min("doc_id").alias("class_id"))
     members = likely.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id").distinct().checkpoint()
+    searched = members.where("doc_id = class_id").count() // SEARCHED_DOCUMENTS + 1
     single = likely.join(members.where("doc_id = class_id").select("doc_id"), "doc_id")
 
     def search(labelled: DataFrame, method, schema: str) -> DataFrame:
-        dealt = labelled.select("doc_id", "label", "n_shingles", "rarest", "counts").mapInArrow(_deal(buckets), _DEALT)
+        dealt = labelled.select("doc_id", "label", "n_shingles", "rarest", "counts").mapInArrow(_deal(searched), _DEALT)
         return dealt.groupBy("bucket").applyInArrow(method, schema)
 
     # First each document is tried with one other, which connects most of what belongs together;

@@ -56,7 +56,16 @@ LABELLED_BLOCKS = """
 10 0.2 1 1 1 1 1 1
 2 0 1 1 1 1 1 1
 24 0.1 60 0 3 1 1 1
+3 0 6 0 4 0.2 1 1
+4 0.2 3 0 2 0 1 1
+2 0 4 0.2 9 0 1 1
+5 0 5 0 6 0 1 1
+6 0.1 2 0 5 0 1 1
+2 0 2 0 12 0 1 1
 7 1 60 0 45 0 1 1
+4 1 40 0 12 0 1 1
+3 1 30 0 5 0 1 1
+4 1 25 0 0 0 1 1
 3 1 80 0 2 1 1 0
 2 1 3 1 4 1 1 0
 5 1 2 1 0 0 1 0
@@ -71,7 +80,12 @@ LABELLED_BLOCKS = """
 6 0 3 0 4 0.5 0 0
 7 0.1 60 0 0 0 0 0
 9 0.3 5 0.4 0 0 0 0
+3 0 40 0 0 0 0 1
+2 0 25 0 0 0 0 1
 5 0 0 0 2 1 0 0
+4 0 5 0 3 0 0 0
+2 0 6 0 5 0 0 0
+5 0.2 3 0 4 0 0 0
 3 0 4 0 3 0 0 0
 18 0.5 2 1 3 1 0 0
 8 0 2 1 60 0 0 1
@@ -108,6 +122,7 @@ _NAME_WORDS = set(
 _OTHER_TEXTS = set("comment comments disqus reply replies respond related promo promoted sponsored".split())
 # A class such as with-sidebar or no-comments says what is beside an element, not what it is.
 _BESIDE = {"with", "without", "has", "no"}
+_TAG_START = re.compile("<[a-zA-Z/]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -132,11 +147,19 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, words, min(linked, words), max(self.open[-1][1], -1) if self.open else 0))
         self.text = []
 
+    def parse_comment(self, i, report=True):
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end  # one that never ends takes the rest of the page
+
+    def parse_marked_section(self, i, report=True):
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)  # <![if ...]> and the like hold no text
+
     def handle_starttag(self, tag, attrs):
         if self.unread:
-            if tag != "body":
+            # A body starts even when the head was never closed, and no block stands in a list of choices.
+            if tag != "body" and (self.unread != "select" or tag in _INLINE or tag in ("option", "optgroup", "hr", "button")):
                 return
-            self.unread = None  # a body starts even when the head was never closed
+            self.unread = None
         if tag in _INLINE:
             if tag == "a":
                 self.links = 1  # links do not nest
@@ -203,7 +226,10 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     """Every text block of a page in page order, with its features."""
     parser = _Blocks()
-    parser.feed(html)
+    # A tag that the page breaks off says nothing; the parser would look for its end again and again.
+    last = html.rfind(">") + 1
+    broken = _TAG_START.search(html, last)
+    parser.feed(html[: broken.start()] if broken else html)
     parser.close()
     parser.end_block()
     figures = [(0, 0.0), *((words, linked / words) for _, words, linked, _ in parser.blocks), (0, 0.0)]

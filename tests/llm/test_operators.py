@@ -257,3 +257,32 @@ def test_variants_of_one_text_match_brute_force(spark, monkeypatch, part_shingle
                     group[a] = group[b] = min(group[a], group[b])
     assert len(set(group)) > 3
     assert [r["component_id"] for _, r in sorted(by_id(jaccard_join.near_duplicates(documents)).items())] == group
+
+
+LINKED = '<p><a href="/r">Read the report</a></p>'
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><p>{0}</p><![foo]><![ ]><p>{1}</p></article>", "{0}\n{1}"),
+        ("<article><!--[if IE]><p>old</p><![endif]--><p>{0}</p><![endif]--></article>", "{0}"),
+        ("<article><p>{0}</p></article><!-- never closed <p>{1}</p>", "{0}"),
+        ("<article><p>{0}</p><select><option>a<option>b<p>{1}</p></article>", "{0}\n{1}"),
+        ("<article><p>{0}</p></article>" + "<a " * 8000, "{0}"),
+        ("<article><p>{0}</p>" + LINKED + "<p>It is short.</p></article>", "{0}\nRead the report\nIt is short."),
+        ("<div><p>{0}</p><p>{1}</p><p>The end.</p></div>", "{0}\n{1}\nThe end."),
+    ],
+)
+def test_main_text_of_broken_markup_and_short_paragraphs(page, text):
+    texts = prose(40), prose(35)
+    assert page_text.main_text(page.format(*texts), page_text.block_classifier()) == text.format(*texts)
+
+
+@pytest.mark.parametrize("run, tail", [(" ", ""), (" ", "x"), ("\n", "x"), ("\n ", "é"), (" ", "1")])
+def test_long_runs_of_white_space_are_encoded(run, tail):
+    bpe = byte_bpe.ByteBpe(byte_bpe.parse_ranks(read_local_file(None, "byte_bpe_multi_50k.tiktoken")))
+    text = "ab" + run * 12_000 + tail
+    assert bpe.encode(text) == bpe.encoding.encode_ordinary(text)
+    text = "ab" + run * 2_000_000 + tail
+    assert bpe.decode(bpe.encode(text)).decode() == text
