@@ -43,7 +43,7 @@ GROUPS = 256
 FANOUT = 16
 # Documents that may have a link, per bucket of their rarest shingles. A document goes to every
 # bucket that holds one of its own, so there are no more buckets than memory needs.
-SEARCHED_DOCUMENTS = 2000
+SEARCHED_DOCUMENTS = 8000
 # Bytes kept of each shingle's hash to verify a pair.
 VERIFIED_BYTES = 6
 
