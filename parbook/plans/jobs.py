@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parbook.operators import ledger, quality, rates, risk, source_links
-from parbook.plans import arrears, clean_book, deliveries, export, portfolio, rate_store, usd_value
+from parbook.plans import allocation, arrears, clean_book, deliveries, export, portfolio, rate_store, usd_value
 from parbook.session import configure, new_work_dir, shared_dir
 from parbook.sources.tables import LOAN_TABLES, LoanBook, read_table
 from parbook.streaming import rates_stream
@@ -169,6 +169,11 @@ def arrears_periods(spark: SparkSession, tables_dir: str, today: dt.date = REPOR
     return arrears.arrears_periods(b.payment_schedules, b.loan_payments, today)
 
 
+def payment_allocation(spark: SparkSession, tables_dir: str, today: dt.date = REPORT_AS_OF.date()) -> DataFrame:
+    b = _book(spark, tables_dir)
+    return allocation.payment_allocation(b.payment_schedules, b.loan_payments, today)
+
+
 def arrears_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _book(spark, tables_dir)
     return arrears.arrears_roll_rates(b.payment_schedules, b.loan_payments, *ROLL_RATE_MONTHS)
