@@ -21,13 +21,15 @@ Definitions, as the report uses them:
 from __future__ import annotations
 
 import datetime as dt
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parbook.functions.dates import before_as_of, days_between, days_since, loan_date
+from parbook.functions.dates import as_of_instant, before_as_of, days_between, days_since, iso_date, loan_date, us_date
 from parbook.functions.money import MONEY
 from parbook.operators import ledger
+from parbook.sources.tables import run_sql
 
 REPORT_COLUMNS = [
     "loan_id",
@@ -179,35 +181,6 @@ def days_past_due(schedules: DataFrame, payments: DataFrame, as_of: dt.datetime)
     )
 
 
-def loan_metrics(schedules: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Every per-loan metric of the report, one row per loan that has a schedule.
-
-    Three aggregates keyed by loan_id (schedule side, payment side, paired
-    instalments) are joined on that key; each is already hash-partitioned by it.
-    Rows without a loan_id never reach a loan's metrics, so they are dropped first
-    in every branch: the branches then read and shuffle each table identically and
-    Spark runs that scan and shuffle once.
-    """
-    schedules = schedules.where(F.col("loan_id").isNotNull())
-    payments = payments.where(F.col("loan_id").isNotNull())
-    due = ledger.schedule_summary(schedules, as_of)
-    paid = ledger.payment_summary(payments, as_of).select(
-        "loan_id", "last_repayment_date", "total_amount_paid"
-    )
-    risk = risk_summary(instalment_risk(schedules, payments, as_of))
-    joined = due.join(paid, "loan_id", "left").join(risk, "loan_id", "left")
-    return joined.select(
-        "loan_id",
-        "last_due_date",
-        "last_repayment_date",
-        _days_past_due("last_due_date", "last_repayment_date", as_of).alias("current_days_past_due"),
-        F.when(F.col("has_due"), F.col("total_amount_expected")).alias("total_amount_expected"),
-        F.when(F.col("has_due"), F.col("total_amount_paid")).alias("total_amount_paid"),
-        "amount_at_risk",
-        "par_days",
-    )
-
-
 def loans_with_borrowers(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Every loan with its borrower's score, state, city and zip; unknown borrowers kept.
 
@@ -237,6 +210,14 @@ def loans_with_borrowers(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
+def stored_loan_report(book: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """The 19-column report over the typed tables of a loaded book, by the statement in ``loan_report.sql``."""
+    sql = resources.files(__package__).joinpath("loan_report.sql").read_text(encoding="utf-8")
+    instant = as_of_instant(as_of)
+    days = (instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(days=1)
+    return run_sql(book["loans"].sparkSession, sql, book, today=instant.date(), days=days)
+
+
 def loan_report(
     borrowers: DataFrame,
     loans: DataFrame,
@@ -244,30 +225,17 @@ def loan_report(
     payments: DataFrame,
     as_of: dt.datetime,
 ) -> DataFrame:
-    """The 19-column per-loan risk report as of a moment, one row per loan-borrower match."""
-    base = loans_with_borrowers(loans, borrowers)
-    metrics = loan_metrics(schedules, payments, as_of)
-    return base.join(metrics, "loan_id", "left").select(
-        "loan_id",
-        "borrower_id",
-        "borrower_credit_score",
-        loan_date("date_of_release").alias("date_of_release"),
-        "term",
-        "loan_amount",
-        "down_payment",
-        "state",
-        "city",
-        "zip_code",
-        F.round("payment_frequency", 2).alias("payment_frequency"),
-        loan_date("maturity_date").alias("maturity_date"),
-        "last_due_date",
-        "last_repayment_date",
-        "current_days_past_due",
-        "total_amount_expected",
-        "total_amount_paid",
-        "amount_at_risk",
-        "par_days",
-    )
+    """The 19-column per-loan risk report as of a moment, one row per loan-borrower match.
+
+    Takes the tables as landed, with dates as text. Each table is read once.
+    """
+    book = {
+        "borrowers": borrowers,
+        "loans": loans.withColumns({c: loan_date(c) for c in ("date_of_release", "maturity_date")}),
+        "payment_schedules": schedules.withColumn("expected_payment_date", iso_date("expected_payment_date")),
+        "loan_payments": payments.withColumn("date_paid", us_date("date_paid")),
+    }
+    return stored_loan_report(book, as_of)
 
 
 # ---------------------------------------------------------------------------

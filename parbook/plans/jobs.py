@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parbook.operators import ledger, quality, rates, risk, source_links
-from parbook.plans import allocation, arrears, clean_book, deliveries, export, portfolio, rate_store, usd_value
+from parbook.plans import allocation, arrears, clean_book, deliveries, export, portfolio, rate_store, report_history, usd_value, yields
 from parbook.session import configure, new_work_dir, shared_dir
 from parbook.sources.tables import LOAN_TABLES, LoanBook, read_table
 from parbook.streaming import rates_stream
@@ -111,6 +112,15 @@ def loan_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPOR
     return export.write_loan_report(_report(spark, tables_dir, as_of), out)
 
 
+def loan_report_history(
+    spark: SparkSession, tables_dir: str, moments: Sequence[dt.datetime] = report_history.WEEKLY_RUNS
+) -> DataFrame:
+    """Load the book into a new store and keep the history of its weekly reports in another."""
+    root = new_work_dir(spark, "report-history")
+    stores = os.path.join(root, "book"), os.path.join(root, "history")
+    return report_history.loan_report_history(spark, _tables(spark, tables_dir), *stores, moments)
+
+
 # --- portfolio views --------------------------------------------------------
 
 
@@ -351,6 +361,11 @@ def loans_in_usd(
     return usd_value.loans_in_usd(b.loans, b.loan_payments, _refreshed(spark, tables_dir), today, currency)
 
 
+def loan_yields(spark: SparkSession, tables_dir: str, today: dt.date = REPORT_AS_OF.date()) -> DataFrame:
+    b = _book(spark, tables_dir)
+    return yields.loan_yields(b.loans, b.payment_schedules, b.loan_payments, today)
+
+
 # --- loading ----------------------------------------------------------------
 
 

@@ -63,10 +63,9 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame], **params: object) -> DataFrame:
-    """Run one Spark SQL statement (CTEs included) over ``tables`` registered as temporary views.
+    """Run one Spark SQL statement (CTEs included) that names ``tables`` in braces: ``FROM {loans}``.
 
-    ``params`` are bound as named parameters (``:as_of``), never pasted into the text.
+    ``params`` are bound as named parameters (``:today``), never pasted into the text. The
+    session's own tables and views stay as they are.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=params or None)
+    return spark.sql(sql, args=params or None, **tables)

@@ -11,7 +11,7 @@ import pytest
 
 from parbook.operators import ledger, quality, rates, risk, source_links
 from parbook.operators.sqltext import render
-from parbook.plans import allocation, arrears, clean_book, jobs, portfolio, usd_value
+from parbook.plans import allocation, arrears, clean_book, jobs, portfolio, report_history, usd_value
 from tests.conftest import tables
 from tests.oracle import assert_matches_sql
 
@@ -41,6 +41,7 @@ CASES = {
     "arrears_periods": (jobs.arrears_periods, render(arrears.ARREARS_PERIODS_SQL, AS_OF)),
     "arrears_roll_rates": (jobs.arrears_roll_rates, render(arrears.ARREARS_ROLL_RATES_SQL, first=jobs.ROLL_RATE_MONTHS[0], last=jobs.ROLL_RATE_MONTHS[1])),
     "clean_loan_book": (jobs.clean_loan_book, clean_book.CLEAN_LOAN_BOOK_SQL),
+    "loan_report_history": (jobs.loan_report_history, report_history.LOAN_REPORT_HISTORY_SQL),
     "payment_allocation": (jobs.payment_allocation, render(allocation.PAYMENT_ALLOCATION_SQL, AS_OF)),
     "loans_in_usd": (jobs.loans_in_usd, render(usd_value.LOANS_IN_USD_SQL, AS_OF, currency=jobs.LOAN_CURRENCY)),
     "future_dated_payments": (jobs.future_dated_payments, render(ledger.FUTURE_DATED_PAYMENTS_SQL, AS_OF)),

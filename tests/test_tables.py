@@ -21,8 +21,9 @@ def test_run_sql_binds_parameters(spark):
     # Payment rows made up for the test.
     payments = spark.createDataFrame([("L1", 100.0), ("L1", 50.0), ("L2", 7.0)], "loan_id string, amount_paid double")
     sql = """
-        WITH paid AS (SELECT loan_id, sum(amount_paid) AS total FROM loan_payments GROUP BY loan_id)
+        WITH paid AS (SELECT loan_id, sum(amount_paid) AS total FROM {loan_payments} GROUP BY loan_id)
         SELECT loan_id, total FROM paid WHERE total > :floor
     """
     out = run_sql(spark, sql, {"loan_payments": payments}, floor=10)
     assert [tuple(r) for r in out.collect()] == [("L1", 150.0)]
+    assert not spark.catalog.listTables()
