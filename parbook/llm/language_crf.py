@@ -23,13 +23,16 @@ from parbook.llm.texts import Remembered, keyed_texts, map_texts
 UNDETERMINED = "und"
 # The model is fitted on a sample: about so many texts of each language, and of each text
 # one stretch of words from a place that depends on the text.
+# With very many languages each has fewer texts, so that all together stay about SAMPLED_TEXTS.
 TRAINING_TEXTS = 600
+SAMPLED_TEXTS = 120_000
 TRAINING_WORDS = 48
-LANGUAGES = 200
 LEXICON_WORDS = 300
 SLOTS = 1 << 16
-# Chains are cut after so many words; every word of a text is in one.
-CHAIN_WORDS = 64
+# A text is worked through in blocks of so many words at once, which pass messages to each other.
+BLOCK_WORDS = 64
+# Words of texts that are held at once, unless one text has more.
+HELD_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -69,39 +72,87 @@ class LanguageCrf:
         return np.frombuffer(joined, np.float32).reshape(len(words), len(self.languages))
 
     def probabilities(self, texts: list[list[str]]) -> np.ndarray:
-        """Language probabilities of all words of the texts, one text after the other."""
+        """Language probabilities of all words of the texts, one text after the other.
+
+        Each text is one chain. All blocks of all chains are computed side by side; a block is
+        computed again while the message from its neighbour still changes, so that the result
+        is that of the whole chain.
+        """
         lengths = np.array([len(words) for words in texts], np.int64)
         starts = np.cumsum(lengths) - lengths
         place = np.arange(lengths.sum()) - np.repeat(starts, lengths)
-        chains = -(-lengths // CHAIN_WORDS)
-        chain = np.repeat(np.cumsum(chains) - chains, lengths) + place // CHAIN_WORDS
-        step = place % CHAIN_WORDS
-        scores = np.zeros((CHAIN_WORDS, int(chains.sum()), len(self.languages)))
-        scores[step, chain] = self.word_scores([word for words in texts for word in words])
+        blocks = -(-lengths // BLOCK_WORDS)
+        ends = np.cumsum(blocks)
+        block = np.repeat(ends - blocks, lengths) + place // BLOCK_WORDS
+        step = place % BLOCK_WORDS
+        scores = np.zeros((BLOCK_WORDS, int(blocks.sum()), len(self.languages)))
+        scores[step, block] = self.word_scores([word for words in texts for word in words])
         used = np.zeros(scores.shape[:2], bool)
-        used[step, chain] = True
-        return forward_backward(scores, used, self.transitions)[0][step, chain]
+        used[step, block] = True
+        own, follow = _own(scores), np.exp(self.transitions)
+        last, first = np.zeros(len(used[0]), bool), np.zeros(len(used[0]), bool)
+        last[ends[blocks > 0] - 1] = first[(ends - blocks)[blocks > 0]] = True
+
+        def settle(run, closed: np.ndarray, way: int) -> np.ndarray:
+            """Messages of all blocks; those marked ``closed`` have no neighbour in the direction ``way``."""
+            given = np.ones(own.shape[1:])
+            found, todo = np.empty_like(own), np.arange(own.shape[1])
+            while len(todo):
+                found[:, todo], passed = run(own[:, todo], used[:, todo], given[todo])
+                open_ = ~closed[todo]
+                todo, passed = todo[open_] + way, passed[open_]
+                changed = np.abs(given[todo] - passed).max(axis=1, initial=0) > SETTLED
+                todo = todo[changed]
+                given[todo] = passed[changed]
+            return found
+
+        ahead = settle(lambda o, u, g: _forward(o, follow, g), last, 1)
+        behind = settle(lambda o, u, g: _backward(o, follow, u, g), first, -1)
+        both = (ahead * behind)[step, block]
+        return both / both.sum(axis=1, keepdims=True)
+
+
+# Messages are probabilities; a change below this no longer counts.
+SETTLED = 1e-12
+
+
+def _own(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores - scores.max(axis=2, keepdims=True))
+
+
+def _shares(values: np.ndarray) -> np.ndarray:
+    return values / values.sum(axis=1, keepdims=True)
+
+
+def _forward(own: np.ndarray, follow: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Messages from the words before, own word included, and what the next block is given."""
+    ahead = np.empty_like(own)
+    for t in range(len(own)):
+        ahead[t] = _shares(given * own[t])
+        given = ahead[t] @ follow
+    return ahead, _shares(given)
+
+
+def _backward(own: np.ndarray, follow: np.ndarray, used: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Messages from the words after, and what the block before is given."""
+    behind = np.empty_like(own)
+    for t in range(len(own) - 1, -1, -1):
+        behind[t] = given
+        given = np.where(used[t][:, None], _shares((given * own[t]) @ follow.T), 1.0)
+    return behind, given
 
 
 def forward_backward(
     scores: np.ndarray, used: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of labels (steps x chains x labels), and expected counts of label pairs."""
-    steps = len(scores)
-    own = np.exp(scores - scores.max(axis=2, keepdims=True))
-    follow = np.exp(transitions)
-    ahead, behind = np.empty_like(own), np.ones_like(own)
-    ahead[0] = own[0] / own[0].sum(axis=1, keepdims=True)
-    for t in range(1, steps):
-        reached = ahead[t - 1] @ follow * own[t]
-        ahead[t] = reached / reached.sum(axis=1, keepdims=True)
-    for t in range(steps - 2, -1, -1):
-        reached = (behind[t + 1] * own[t + 1]) @ follow.T
-        behind[t] = np.where(used[t + 1][:, None], reached / reached.sum(axis=1, keepdims=True), 1.0)
+    own, follow = _own(scores), np.exp(transitions)
+    nothing = np.ones(own.shape[1:])
+    ahead, behind = _forward(own, follow, nothing)[0], _backward(own, follow, used, nothing)[0]
     both = ahead * behind
     both /= both.sum(axis=2, keepdims=True)
     pairs = np.zeros_like(follow)
-    for t in range(1, steps):
+    for t in range(1, len(own)):
         joint = ahead[t - 1][:, :, None] * follow * (own[t] * behind[t])[:, None, :]
         pairs += (joint / joint.sum(axis=(1, 2), keepdims=True))[used[t]].sum(axis=0)
     return both, pairs
@@ -174,14 +225,15 @@ def train(documents: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lan
     known = documents.select(
         documents["doc_id"].alias("doc_id"), documents["text"].alias("text"), documents["lang"].alias("lang")
     ).where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not counts:
+    counts = known.groupBy("lang").count()
+    languages = counts.count()
+    if not languages:
         return None
-    shares = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
+    texts = min(texts_per_language, max(1, SAMPLED_TEXTS // languages))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.where(draw < F.coalesce(shares[F.col("lang")], F.lit(0.0))).select(
-        F.struct("lang", "doc_id").alias("doc_id"), "text"
-    )
+    # One row per language, of which the model itself holds far more.
+    shares = F.broadcast(counts.select("lang", (F.lit(texts) / F.col("count")).alias("share")))
+    sample = known.join(shares, "lang").where(draw < F.col("share")).select(F.struct("lang", "doc_id").alias("doc_id"), "text")
 
     def make():
         def stretch(texts: list[bytes]) -> dict[str, object]:
@@ -220,14 +272,16 @@ def predict_languages(documents: DataFrame) -> DataFrame:
         def predict(texts: list[bytes]) -> dict[str, object]:
             words = [letter_words(text.decode()) if model else [] for text in texts]
             languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            filled = [i for i, found in enumerate(words) if found]
-            if filled:
-                lengths = np.array([len(words[i]) for i in filled])
-                chances = model.probabilities([words[i] for i in filled])
-                means = np.add.reduceat(chances, np.cumsum(lengths) - lengths) / lengths[:, None]
-                scores[filled] = np.clip(means.max(axis=1), 0, 1)
-                for i, best in zip(filled, means.argmax(axis=1)):
-                    languages[i] = model.languages[best]
+            filled = np.array([i for i, found in enumerate(words) if found], np.int64)
+            sizes = np.array([len(words[i]) for i in filled], np.int64)
+            borders = np.flatnonzero(np.diff(np.cumsum(sizes) // HELD_WORDS)) + 1
+            for group, lengths in zip(np.split(filled, borders), np.split(sizes, borders)):
+                if len(group):
+                    chances = model.probabilities([words[i] for i in group])
+                    means = np.add.reduceat(chances, np.cumsum(lengths) - lengths) / lengths[:, None]
+                    scores[group] = np.clip(means.max(axis=1), 0, 1)
+                    for i, best in zip(group, means.argmax(axis=1)):
+                        languages[i] = model.languages[best]
             return {"lang_pred": languages, "score": scores}
 
         return predict

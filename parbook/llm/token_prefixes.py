@@ -21,7 +21,6 @@ from itertools import accumulate
 
 import numpy as np
 import regex
-import tokenizers
 from pyspark.sql import DataFrame
 
 from parbook.llm.byte_bpe import SPLIT_PATTERN
@@ -64,7 +63,8 @@ class PrefixCounter:
         # Every ending of a token: its own number if it is a token too, else -1.
         self.endings = {token[i:]: -1 for token in self.tokens for i in range(len(token))} | self.tokens
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.library = tokenizers.Tokenizer.from_str(tokenizer_json.decode())
+        # Of those that start at one place the longest counts.
+        self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))))
         self.totals = Remembered(lambda segment: self._segment(segment)[-1], REMEMBERED)
         self.pieces = Remembered(self._piece, REMEMBERED // 2)
         self.stems = Remembered(lambda stem: self._extend([0], [-1], stem), REMEMBERED // 4)
@@ -99,10 +99,21 @@ class PrefixCounter:
 
     def _segment(self, segment: str) -> array:
         """Counts at segment[:1], segment[:2], ... of a text cut at safe places."""
-        if any(s in segment for s in self.special):
-            # The library takes such a string as one token once it is complete.
-            encode = self.library.encode
-            return array("q", [len(encode(segment[:i], add_special_tokens=False)) for i in range(1, len(segment) + 1)])
+        if not any(map(segment.__contains__, self.special)):
+            return self._plain(segment)
+        # A special string is one token once it is complete, and plain text until then.
+        counts, start, before = array("q"), 0, 0
+        for special in self.specials.finditer(segment):
+            unfinished = self._segment(segment[start : special.end() - 1])
+            counts.extend(n + before for n in unfinished)
+            before += 1 + (unfinished[special.start() - start - 1] if special.start() > start else 0)
+            counts.append(before)
+            start = special.end()
+        counts.extend(n + before for n in self._plain(segment[start:]))
+        return counts
+
+    def _plain(self, segment: str) -> array:
+        """The same for a text without special strings."""
         counts, before = array("q"), 0
         for piece in _PIECE.findall(segment):
             table = self.pieces[piece] if len(piece) <= 64 else self._piece(piece)
