@@ -17,6 +17,7 @@ import json
 import re
 from array import array
 from bisect import bisect_right
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -177,6 +178,12 @@ class PrefixCounter:
                 undone, left = left, self.halves[left][1]
 
 
+@lru_cache(maxsize=1)
+def _kept_counter(tokenizer_json: bytes) -> PrefixCounter:
+    """The counter of a worker process, kept between its tasks with all that it remembers."""
+    return PrefixCounter(tokenizer_json)
+
+
 def count_tokens(
     documents: DataFrame,
     limit: int = 512,
@@ -192,7 +199,7 @@ def count_tokens(
     spec = documents.sparkSession.sparkContext.broadcast(read_local_file(tokenizer_dir, tokenizer_file))
 
     def make():
-        counter = PrefixCounter(spec.value)
+        counter = _kept_counter(spec.value)
 
         def count(texts: list[bytes]) -> dict[str, object]:
             strings = [text.decode() for text in texts]
@@ -222,7 +229,7 @@ def prefix_counts(
     spec = documents.sparkSession.sparkContext.broadcast(read_local_file(tokenizer_dir, tokenizer_file))
 
     def make():
-        counter = PrefixCounter(spec.value)
+        counter = _kept_counter(spec.value)
         return lambda texts: {
             "counts": pa.array([counter.prefixes(t.decode()).astype(np.int32) for t in texts], pa.list_(pa.int32()))
         }
