@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parbook.functions.dates import iso_date, us_date
 from parbook.functions.money import MONEY_TOTAL, round_money
 from parbook.functions.text import credit_score
 from parbook.operators import ledger, risk
-from parbook.session import shared_dir
 
 def _past_due() -> Column:
     return F.col("current_days_past_due") > 0
@@ -202,9 +202,9 @@ def approx_distinct_paying_loans_by_month(payments: DataFrame, rsd: float = 0.01
 #
 # Pairing, running totals, PAR days, last due date and last repayment date do not
 # depend on the reporting moment; only the "due before today" cut-off does. So a
-# single pairing serves every month end: each instalment or payment contributes to
-# a contiguous range of month indexes, and the per-month totals are running sums
-# of +value/-value events over a month axis of a few dozen rows. The month axis is
+# single pairing serves every month end: each day's instalments or payments contribute
+# to a contiguous range of month indexes, and the per-month totals are running sums
+# of +value/-value changes over a month axis of a few dozen rows. The month axis is
 # the only thing iterated; data is scanned once.
 
 
@@ -231,13 +231,11 @@ def portfolio_trend_month_end(
     One row per month from ``first_month`` to ``last_month``: loans past due,
     amount at risk, totals expected and paid, and PAR days summed over report rows.
 
-    The paired instalments feed three kinds of events and the per-loan date
-    bounds, so they are checkpointed once (in the session's shared checkpoint
-    folder) instead of being paired again for each consumer.
+    The ledger is paired once for all months. The pairs of a loan lie together, so they are
+    weighted and summed by month where they are, without another shuffle.
     """
     months = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
     spark = loans.sparkSession
-    shared_dir(spark)
 
     # Report rows per loan_id: the loans-borrowers join can repeat a loan.
     weight = (
@@ -246,111 +244,61 @@ def portfolio_trend_month_end(
         .groupBy("loan_id")
         .agg(F.count(F.lit(1)).alias("report_rows"))
     )
-
-    # Rows without a loan_id never reach a report row.
-    schedules = schedules.where(F.col("loan_id").isNotNull())
-    payments = payments.where(F.col("loan_id").isNotNull())
-    inst = ledger.instalment_sequence(schedules, with_undated_count=True, with_next_date=True)
-    pays = ledger.payment_sequence(payments, with_previous_date=True)
-    paired = (
-        risk.pair_instalments(inst, pays, as_of=None)
-        .select("loan_id", "scheduled_date", "next_scheduled_date", "scheduled_amount", "amount_risk", "par_days")
-        .checkpoint(eager=True)
+    is_due, day = F.col("side") == "due", F.col("day")
+    in_loan = Window.partitionBy("loan_id")
+    pairs = (
+        risk.paired_days(
+            schedules.withColumn("expected_payment_date", iso_date("expected_payment_date")),
+            payments.withColumn("date_paid", us_date("date_paid")),
+        )
+        .withColumns(
+            {
+                "first_due": F.min(F.when(is_due, day)).over(in_loan),
+                "last_due": F.max(F.when(is_due, day)).over(in_loan),
+                "last_paid": F.max(F.when(~is_due, day)).over(in_loan),
+            }
+        )
+        .join(weight, "loan_id")
     )
 
     def start(day: Column) -> Column:
         return _first_end_after(day, first_month)
 
-    def event(metric: str, begin: Column, stop: Column | None, value: Column) -> Column:
+    def change(metric: str, applies: Column, month: Column, value: Column, sign: int = 1) -> Column:
         return F.struct(
             F.lit(metric).alias("metric"),
-            begin.alias("start"),
-            (stop if stop is not None else F.lit(None).cast("int")).alias("stop"),
-            value.cast("decimal(28,2)").alias("value"),
-            value.isNotNull().cast("int").alias("known"),
+            # What began before the first month counts from there.
+            F.when(applies, F.greatest(month, F.lit(0))).alias("month"),
+            (value.cast("decimal(28,2)") * F.col("report_rows") * sign).alias("value"),
+            (value.isNotNull().cast("int") * F.col("report_rows") * sign).alias("known"),
         )
 
-    # Each event: metric, month index where the value starts counting, month index
-    # where it stops (NULL = never), the value, and whether it is non-NULL.
-    due_from = start(F.col("scheduled_date"))
-    next_due = F.col("next_scheduled_date")
-    instalment_events = paired.select(
-        "loan_id",
-        F.inline(
-            F.array(
-                event("amount_at_risk", due_from, F.when(next_due.isNotNull(), start(next_due)), F.col("amount_risk")),
-                event("par_days", due_from, None, F.col("par_days")),
-                event("total_amount_expected", due_from, None, F.col("scheduled_amount")),
-            )
+    next_due, at_risk, dated = F.col("next_due_day"), F.col("at_risk"), day.isNotNull()
+    changes = F.array(
+        # The amount at risk after a due day holds until the next one.
+        change("amount_at_risk", is_due & dated, start(day), at_risk),
+        change("amount_at_risk", is_due & dated & next_due.isNotNull(), start(next_due), at_risk, -1),
+        change("total_amount_expected", is_due & dated, start(day), F.col("amount")),
+        change("par_days", F.col("due_day").isNotNull(), start(F.col("due_day")), F.col("par_days")),
+        # A payment counts once it is before the day and the loan has something due.
+        change(
+            "total_amount_paid",
+            ~is_due & dated & F.col("first_due").isNotNull(),
+            F.greatest(start(day), start(F.col("first_due"))),
+            F.col("amount"),
         ),
-    )
-
-    due_dates = paired.groupBy("loan_id").agg(
-        F.min("scheduled_date").alias("first_due"), F.max("scheduled_date").alias("last_due_date")
-    )
-    paid_days = ledger.payment_days(payments).where(F.col("date_paid").isNotNull())
-
-    # A payment counts towards total paid once it is before the day and the loan has
-    # something due; payments arrive reduced to one row per (loan, day).
-    paid_events = paid_days.join(due_dates, "loan_id", "inner").select(
-        "loan_id",
-        F.inline(
-            F.array(
-                event(
-                    "total_amount_paid",
-                    F.greatest(start(F.col("date_paid")), start(F.col("first_due"))),
-                    None,
-                    F.col("amount_paid"),
-                )
-            )
+        # Past due at a month end: last repayment before the last due date, and that due
+        # date on or before the month end (the fraction of days is then at least 0.5).
+        change(
+            "loans_past_due",
+            is_due & (day == F.col("last_due")) & (F.col("last_paid") < F.col("last_due")),
+            _month_index(day, first_month),
+            F.lit(1),
         ),
     )
-
-    # Past due at a month end: last repayment before the last due date, and that due
-    # date on or before the month end (the fraction of days is then at least 0.5).
-    last_paid = paid_days.groupBy("loan_id").agg(F.max("date_paid").alias("last_repayment_date"))
-    past_due_events = (
-        due_dates.join(last_paid, "loan_id", "inner")
-        .where(F.col("last_repayment_date") < F.col("last_due_date"))
-        .select(
-            "loan_id",
-            F.inline(
-                F.array(event("loans_past_due", _month_index(F.col("last_due_date"), first_month), None, F.lit(1)))
-            ),
-        )
-    )
-
-    events = instalment_events.unionByName(paid_events).unionByName(past_due_events)
-
-    # Collapse to one row per (metric, loan, start, stop) before weighting by report
-    # rows; indexes outside the axis are clamped to its ends (greatest and least
-    # skip NULLs, so an open end is kept NULL explicitly).
-    def clamp(c: Column) -> Column:
-        return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0)), F.lit(months)))
-
-    per_loan = events.groupBy(
-        "metric", "loan_id", clamp(F.col("start")).alias("start"), clamp(F.col("stop")).alias("stop")
-    ).agg(F.sum("value").cast("decimal(28,2)").alias("value"), F.sum("known").alias("known"))
-    weighted = per_loan.join(weight, "loan_id", "inner").select(
-        "metric",
-        "start",
-        "stop",
-        (F.col("value") * F.col("report_rows")).alias("value"),
-        (F.col("known") * F.col("report_rows")).alias("known"),
-    )
     deltas = (
-        weighted.select(
-            "metric",
-            F.inline(
-                F.array(
-                    F.struct(F.col("start").alias("month"), F.col("value"), F.col("known")),
-                    F.struct(
-                        F.col("stop").alias("month"), (-F.col("value")).alias("value"), (-F.col("known")).alias("known")
-                    ),
-                )
-            ),
-        )
-        .where(F.col("month").isNotNull() & (F.col("month") < months))
+        pairs.select(F.inline(changes))
+        .where(F.col("month") < months)
         .groupBy("metric", "month")
         .agg(F.sum("value").alias("value"), F.sum("known").alias("known"))
     )
