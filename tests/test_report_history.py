@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
+from parbook.operators.risk import paired_days, stored_loan_report
 from parbook.plans import report_history
 from parbook.plans.report_history import HISTORY_SCHEMA, add_run, ensure_loan_book, read_history
 from parbook.plans.ingest import read_stored_table
+from parbook.schemas import TYPED_SCHEMAS
 from parbook.sources.tables import LOAN_TABLES
 
 DAYS = [dt.date(2024, 1, day) for day in (7, 14, 21, 28)]
@@ -47,3 +49,17 @@ def test_a_new_store_has_four_empty_tables(spark, workdir):
     ensure_loan_book(spark, workdir)
     ensure_loan_book(spark, workdir)
     assert [read_stored_table(spark, workdir, name).count() for name in LOAN_TABLES] == [0, 0, 0, 0]
+
+
+def test_reports_of_two_moments_share_their_pairs(spark):
+    ledger = {
+        "payment_schedules": spark.createDataFrame([("L1", "S1", dt.date(2024, 1, 3), 10.0), ("L1", "S2", dt.date(2024, 1, 10), 10.0)], TYPED_SCHEMAS["payment_schedules"]),
+        "loan_payments": spark.createDataFrame([("L1", "P1", dt.date(2024, 1, 5), 10.0)], TYPED_SCHEMAS["loan_payments"]),
+    }
+    loan = ("B1", "L1", None, None, None, None, None, None, None)
+    book = ledger | {"loans": spark.createDataFrame([loan], TYPED_SCHEMAS["loans"]), "borrowers": spark.createDataFrame([], TYPED_SCHEMAS["borrowers"])}
+    pairs = paired_days(ledger["payment_schedules"], ledger["loan_payments"]).cache()
+    # The reports need no ledger of their own.
+    shared = {name: book[name] for name in ("loans", "borrowers")}
+    figures = [report_history.report_figures(stored_loan_report(shared, dt.datetime(2024, 1, day, 12), pairs)).first() for day in (7, 14)]
+    assert [(r.past_due, float(r.total_amount_expected), r.par_days) for r in figures] == [(True, 10.0, 2), (True, 20.0, 2)]
