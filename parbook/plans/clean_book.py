@@ -29,8 +29,9 @@ def check_keys(rows: DataFrame, key: str, parent_key: str | None = None, parents
     NULL like NULL. Keys compare exactly.
     """
     distinct = rows.distinct()
-    conflicts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key, F.lit(True).alias("_conflict"))
-    checked = distinct.join(conflicts, key, "left")
+    conflicts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(F.col(key).alias("_key"), F.lit(True).alias("_conflict"))
+    # NULL keys meet too, so both sides need the same distinct rows and Spark shuffles these once.
+    checked = distinct.join(conflicts, F.col(key).eqNullSafe(F.col("_key")), "left")
     orphan = F.lit(False)
     if parents is not None:
         checked = checked.join(parents.select(parent_key, F.lit(True).alias("_parent")), parent_key, "left")
