@@ -28,6 +28,11 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy("loan_id").orderBy("day")
 
 
+def _whole() -> WindowSpec:
+    """All days of a loan, in the order of ``_by_day`` so that one sort serves both."""
+    return _by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _zero() -> Column:
     return F.lit(0).cast(MONEY)
 
@@ -56,7 +61,7 @@ def balance_days(schedules: DataFrame, payments: DataFrame) -> DataFrame:
         )
     )
     # Undated instalments stay until here because they too make a loan one of the schedule's.
-    scheduled = F.sum("instalments").over(Window.partitionBy("loan_id"))
+    scheduled = F.sum("instalments").over(_whole())
     return days.withColumn("_scheduled", scheduled).where("_scheduled > 0 AND day IS NOT NULL").drop("_scheduled")
 
 
@@ -102,15 +107,14 @@ def loan_states(days: DataFrame, moments: Sequence[dt.date]) -> DataFrame:
     in one order of amounts: behind each total paid, the next greater total due names that
     date. All moments are found in the same pass.
     """
-    whole = Window.partitionBy("loan_id")
     dates = F.array(*[F.lit(moment) for moment in sorted(moments)])
     running = days.select(
         "loan_id",
         "day",
-        F.sum("due").over(_by_day()).alias("due"),
-        F.sum("paid").over(_by_day()).alias("paid"),
+        F.sum("due").over(_by_day()).cast(MONEY).alias("due"),
+        F.sum("paid").over(_by_day()).cast(MONEY).alias("paid"),
         F.sum("instalments").over(_by_day()).alias("instalments"),
-        F.sum("instalments").over(whole).alias("all_instalments"),
+        F.sum("instalments").over(_whole()).alias("all_instalments"),
         F.lead("day").over(_by_day()).alias("next_day"),
         F.col("instalments").alias("_here"),
     )
@@ -120,7 +124,7 @@ def loan_states(days: DataFrame, moments: Sequence[dt.date]) -> DataFrame:
     between = F.filter(dates, lambda d: (d > F.col("day")) & (F.col("next_day").isNull() | (d <= F.col("next_day"))))
     no_date = F.lit(None).cast("date")
     points = running.select(
-        "loan_id", "day", "due", "paid", "instalments", "all_instalments", "step",
+        "loan_id", "day", "due", "paid", "instalments", "all_instalments",
         F.explode(F.concat(F.when(F.col("step"), F.array(no_date)).otherwise(F.array().cast("array<date>")), between)).alias("moment"),
     )
     is_moment = F.col("moment").isNotNull()
