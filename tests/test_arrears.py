@@ -66,6 +66,13 @@ def test_moves_between_buckets(spark):
     ]
 
 
+def test_days_of_a_loan_are_sorted_once(spark):
+    """One sort by day and one by amount; each more would hold all rows of a task again."""
+    days = arrears.balance_days(*_book(spark, [("A", "2022-01-10", 100.0)], [("A", "2/1/2022", 100.0)]))
+    plan = arrears.loan_states(days, [TODAY])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2
+
+
 def _failing(spark, data, day):
     b = jobs.LoanBook.read(spark, tables(data))
     states = arrears.loan_states(arrears.balance_days(b.payment_schedules, b.loan_payments), [day])
