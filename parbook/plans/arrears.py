@@ -7,11 +7,14 @@ payment opens the debt again.
 Every function starts from ``balance_days``: one row per loan and day on which an
 instalment or a payment falls. However many payments a loan has, it has at most one such
 row per calendar day, so windows over a loan stay small and no loan makes a hot task.
+The loans are dealt to as many tasks as the book needs, so that a larger book makes more
+tasks and not larger ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +26,10 @@ from parbook.operators.ledger import PAYMENT_ROWS_SQL, SCHEDULE_ROWS_SQL, paymen
 from parbook.plans.portfolio import dpd_bucket
 from parbook.session import shared_dir
 
+# Instalments and payments per task. A task sorts a row for each of them and for each moment
+# at which its loans are looked at, which may be many more.
+ROWS_PER_TASK = 100_000
+
 
 def _by_day() -> WindowSpec:
     return Window.partitionBy("loan_id").orderBy("day")
@@ -42,8 +49,10 @@ def balance_days(schedules: DataFrame, payments: DataFrame) -> DataFrame:
 
     ``due`` and ``paid`` are the day's rounded amounts; a NULL amount counts 0. Rows without
     a loan_id or a readable date are left out, and so are payments of loans that have no
-    schedule row at all. Repeated rows count each time.
+    schedule row at all. Repeated rows count each time. All days of a loan are in one
+    partition. The rows of both tables are counted first, to know how many partitions to make.
     """
+    tasks = math.ceil((schedules.count() + payments.count()) / ROWS_PER_TASK)
     due = schedule_rows(schedules).select(
         "loan_id", F.col("scheduled_date").alias("day"), F.col("scheduled_amount").alias("due"), _zero().alias("paid"), F.lit(1).alias("instalments")
     )
@@ -59,6 +68,7 @@ def balance_days(schedules: DataFrame, payments: DataFrame) -> DataFrame:
             F.coalesce(F.sum("paid"), _zero()).alias("paid"),
             F.sum("instalments").alias("instalments"),
         )
+        .repartition(max(tasks, 1), "loan_id")
     )
     # Undated instalments stay until here because they too make a loan one of the schedule's.
     scheduled = F.sum("instalments").over(_whole())

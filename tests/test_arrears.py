@@ -73,6 +73,16 @@ def test_days_of_a_loan_are_sorted_once(spark):
     assert plan.count("Sort [") == 2
 
 
+def test_a_larger_book_makes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(arrears, "ROWS_PER_TASK", 10)
+    loans = [f"L{i}" for i in range(40)]
+    book = _book(spark, [(loan, "2022-01-10", 100.0) for loan in loans], [(loan, "2/1/2022", 100.0) for loan in loans])
+    days = arrears.balance_days(*book)
+    assert days.rdd.getNumPartitions() == 8
+    parts = days.select("loan_id", F.spark_partition_id().alias("part")).groupBy("loan_id").agg(F.count_distinct("part").alias("parts"))
+    assert [r.parts for r in parts.collect()] == [1] * 40
+
+
 def _failing(spark, data, day):
     b = jobs.LoanBook.read(spark, tables(data))
     states = arrears.loan_states(arrears.balance_days(b.payment_schedules, b.loan_payments), [day])
